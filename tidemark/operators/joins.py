@@ -1,0 +1,20 @@
+"""Join helpers: size-checked broadcast of lookup tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A lookup side is broadcast only when it has at most this many rows; larger
+# ones join by shuffle, with adaptive execution splitting skewed keys.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows. Stops counting early."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def lookup_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast if it is proven small, else unchanged."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
