@@ -34,8 +34,21 @@ PAYMENT_WIDE_COLUMNS = (
     "category3_name", "order_create_time")
 
 
+def _between(t: str, lo_side: str, hi_side: str, lower_ms: int, upper_ms: int,
+             time_col: str) -> F.Column:
+    """``t.time`` within [lo.time + lower_ms, hi.time + upper_ms], on epoch ms
+    or, for streams, on a watermarked timestamp column so join state expires."""
+    if time_col == "create_ts":
+        return F.col(f"{t}.create_ts").between(F.col(f"{lo_side}.create_ts") + lower_ms,
+                                              F.col(f"{hi_side}.create_ts") + upper_ms)
+    return F.expr(
+        f"{t}.{time_col} BETWEEN {lo_side}.{time_col} + make_dt_interval(0, 0, 0, {lower_ms / 1000})"
+        f" AND {hi_side}.{time_col} + make_dt_interval(0, 0, 0, {upper_ms / 1000})")
+
+
 def order_line_join(orders: DataFrame, lines: DataFrame, lower_ms: int = LINE_LOWER_MS,
-                    upper_ms: int = LINE_UPPER_MS, offset: str = SHOP_OFFSET) -> DataFrame:
+                    upper_ms: int = LINE_UPPER_MS, offset: str = SHOP_OFFSET,
+                    time_col: str = "create_ts") -> DataFrame:
     """Pair each line with its order when the line was created from
     ``lower_ms`` to ``upper_ms`` around the order, both ends included.
 
@@ -46,8 +59,7 @@ def order_line_join(orders: DataFrame, lines: DataFrame, lower_ms: int = LINE_LO
     o = orders.filter(F.col("create_ts").isNotNull()).alias("o")
     ln = lines.filter(F.col("create_ts").isNotNull()).alias("l")
     cond = ((F.col("o.id") == F.col("l.order_id"))
-            & F.col("l.create_ts").between(F.col("o.create_ts") + lower_ms,
-                                          F.col("o.create_ts") + upper_ms))
+            & _between("l", "o", "o", lower_ms, upper_ms, time_col))
     text = millis_to_text(F.col("o.create_ts"), offset)
     return o.join(ln, cond, "inner").select(
         F.col("l.id").alias("detail_id"), F.col("l.order_id").alias("order_id"),
@@ -73,7 +85,7 @@ def enrich_orders(paired: DataFrame, dims: dict[str, DataFrame], as_of: str) ->
 
 
 def payment_wide(payments: DataFrame, order_wide: DataFrame,
-                 upper_ms: int = PAYMENT_UPPER_MS) -> DataFrame:
+                 upper_ms: int = PAYMENT_UPPER_MS, time_col: str = "create_ts") -> DataFrame:
     """Pair each payment with every wide line of its order when paid from 0 to
     ``upper_ms`` after the order, both ends included. The payment's user and
     total replace the order's. Keeps the payment's ``create_ts`` as hidden
@@ -81,8 +93,7 @@ def payment_wide(payments: DataFrame, order_wide: DataFrame,
     p = payments.filter(F.col("create_ts").isNotNull()).alias("p")
     w = order_wide.alias("w")
     cond = ((F.col("p.order_id") == F.col("w.order_id"))
-            & F.col("p.create_ts").between(F.col("w.create_ts"),
-                                          F.col("w.create_ts") + upper_ms))
+            & _between("p", "w", "w", 0, upper_ms, time_col))
     own = {"payment_id": F.col("p.id"), "subject": F.col("p.subject"),
            "payment_type": F.col("p.payment_type"),
            "payment_create_time": F.col("p.create_time"),
