@@ -62,9 +62,26 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows are parsed (JSON text), so a scan with fewer tasks than
+# cores is worth spreading before the parse.
+PARSED_TABLES = ("app_log", "db_changes")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one raw table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    """Read one raw table with its declared schema.
+
+    A large table arrives in many files and splits, and its scan already
+    runs on every core. A table small enough to come as a single split would
+    parse in one task, so it is spread round-robin over the cluster's cores
+    first; that costs a shuffle only when the input is smaller than one split
+    per core.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    if name in PARSED_TABLES:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def _is_local_file(path: str) -> bool:
