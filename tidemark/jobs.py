@@ -22,6 +22,7 @@ from tidemark.plans import stats as stat_plans
 from tidemark.session import build_session
 from tidemark.sinks.dims import ensure_dim_tables
 from tidemark.sinks.staging import stage
+from tidemark.sinks.stats import write_stats
 
 
 def write_topic(df: DataFrame, path: str) -> None:
@@ -29,18 +30,6 @@ def write_topic(df: DataFrame, path: str) -> None:
     df.select(F.col("value")).write.mode("overwrite").text(path)
 
 
-def write_stats(df: DataFrame, path: str, columns: tuple[str, ...],
-                partition_by: str | None = None) -> None:
-    """Write statistics rows in declared column order; accumulator-only
-    fields are left out by the column list."""
-    out = df.select(*columns)
-    writer = out.write.mode("overwrite")
-    if partition_by:
-        out = out.withColumn(partition_by, F.substring("stt", 1, 10))
-        writer = out.write.mode("overwrite").partitionBy(partition_by)
-    writer.parquet(path)
-
-
 def run_log_job(spark: SparkSession, tables: str, out: str) -> None:
     """Quarantine, start, page and display topics from the app log."""
     raw = log_plans._raw(spark, tables)
@@ -67,7 +56,7 @@ def run_visit_jobs(spark: SparkSession, tables: str, out: str) -> None:
     write_topic(logs.event_messages(first), f"{out}/dwm_unique_visit")
     write_topic(logs.event_messages(bounced), f"{out}/dwm_user_jump_detail")
     stats = visits.visitor_stats(visits.visitor_measures(pages, first, bounced))
-    write_stats(stats, f"{out}/visitor_stats", tuple(stats.columns), partition_by="dt")
+    write_stats(stats, f"{out}/visitor_stats", tuple(stats.columns), mode="overwrite")
 
 
 def run_db_job(spark: SparkSession, tables: str, out: str) -> None:
@@ -94,9 +83,9 @@ def run_order_jobs(spark: SparkSession, tables: str, out: str) -> None:
 def run_stats_jobs(spark: SparkSession, tables: str, out: str) -> None:
     """Product and province statistics tables."""
     write_stats(stat_plans.product_stats_job(spark, tables), f"{out}/product_stats",
-                products.STATS_COLUMNS, partition_by="dt")
+                products.STATS_COLUMNS, mode="overwrite")
     prov = stat_plans.province_stats_job(spark, tables)
-    write_stats(prov, f"{out}/province_stats", tuple(prov.columns), partition_by="dt")
+    write_stats(prov, f"{out}/province_stats", tuple(prov.columns), mode="overwrite")
 
 
 JOBS = {"log": run_log_job, "visits": run_visit_jobs, "db": run_db_job,

@@ -12,6 +12,8 @@ from tidemark.operators.orders import ORDER_WIDE_COLUMNS
 from tidemark.plans.db import changes
 from tidemark.plans.orders import (order_wide_frame, payment_wide_frame, read_dims,
                                    staged_order_wide)
+from tidemark.session import scratch_dir
+from tidemark.sinks.stats import write_stats as append_stats
 from tidemark.sources.tables import read_table
 from tidemark.sources.topics import json_table
 
@@ -152,3 +154,11 @@ def order_json_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_dim_sku(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The item dimension as typed rows."""
     return dims.typed_sku(read_table(spark, tables_dir, "dim_sku_info"))
+
+
+def write_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the product statistics to a serving table in declared column
+    order, partitioned by day, and read the table back."""
+    path = scratch_dir(spark, "product_stats_table")
+    append_stats(product_stats_job(spark, tables_dir), path, products.STATS_COLUMNS)
+    return spark.read.parquet(path).select(*products.STATS_COLUMNS)
