@@ -20,23 +20,39 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.textblocks import ASCII_SPACE, Block, blocks, find_words, hash_words
+from tidemark.llm.textblocks import ASCII_SPACE, Block, Words, blocks, find_words, hash_words
 from tidemark.sinks.staging import stage
 
 DECAY = 0.5  # weight of a subsequence per letter that it spans
 SPANS = [(1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4)]  # places of its second and third letter
-LETTERS = 32  # letter classes: 0 is the edge of a word
+TOXIC_WEIGHT = 2.0  # of a word in a toxic text, against 1 in a clean one
+RIDGE = 0.01  # pull of the word scores towards 0
+LETTERS = 64  # letter classes: 0 is the edge of a word
 
 
 def _letter_classes() -> np.ndarray:
-    out = np.full(256, 31, np.int32)
+    """Bytes by letter. In UTF-8, most accented capitals differ from their small
+    letters in one bit of the second byte, which is left out."""
+    out = np.full(256, 63, np.int32)
     for i in range(26):
         out[65 + i] = out[97 + i] = i + 1
-    out[128:] = 27 + np.arange(128) % 4
+    out[0x80:0xC0] = 27 + np.arange(64) % 32
+    out[0xC0:] = 59 + np.arange(64) % 4
     return out
 
 
 CLASSES = _letter_classes()
+IS_LETTER = CLASSES < 63
+
+
+def _trimmed_words(block: Block) -> Words:
+    """Words between white space, without the marks around their letters."""
+    words = find_words(block, ~ASCII_SPACE)
+    letters = np.flatnonzero(IS_LETTER[block.data])
+    first, last = np.searchsorted(letters, words.starts), np.searchsorted(letters, words.ends) - 1
+    spelled = first <= last
+    bounds = np.r_[0, np.cumsum(spelled)][words.bounds]
+    return Words(letters[first[spelled]], letters[last[spelled]] + 1, bounds)
 
 
 def _spelled(block: Block, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -57,7 +73,7 @@ def _subsequences(codes: np.ndarray, left: np.ndarray) -> Iterator[tuple[np.ndar
     padded = np.r_[codes, np.zeros(4, np.int32)]
     n = len(codes)
     for a, b in SPANS:
-        code = (codes << 10) | (padded[a:a + n] << 5) | padded[b:b + n]
+        code = (codes << 12) | (padded[a:a + n] << 6) | padded[b:b + n]
         yield code, DECAY ** (b + 1), left >= b
 
 
@@ -66,15 +82,21 @@ def _norms(sizes: np.ndarray) -> np.ndarray:
     return np.sqrt(sum(np.maximum(sizes - b, 0) * DECAY ** (2 * (b + 1)) for _, b in SPANS))
 
 
-def subsequence_vectors(words: list[bytes]) -> np.ndarray:
-    """One row per word over all subsequences, of about unit length."""
+def subsequence_vectors(words: list[bytes], columns: np.ndarray | None = None) -> np.ndarray:
+    """One row per word over all subsequences, of about unit length.
+
+    ``columns`` (sorted subsequence codes) limits the result to those.
+    """
     block = Block(0, len(words), np.frombuffer(b"".join(words), np.uint8), np.cumsum([0, *map(len, words)]))
     codes, left, first = _spelled(block, block.bounds[:-1], block.bounds[1:])
     sizes = np.diff(np.r_[first, len(codes)])
     owner = np.repeat(np.arange(len(words)), sizes)
-    out = np.zeros((len(words), LETTERS ** 3), np.float32)
+    columns = np.arange(LETTERS ** 3) if columns is None else columns
+    out = np.zeros((len(words), len(columns)), np.float32)
     for code, weight, valid in _subsequences(codes, left):
-        np.add.at(out, (owner[valid], code[valid]), weight)
+        at = np.minimum(np.searchsorted(columns, code), len(columns) - 1)
+        valid &= columns[at] == code
+        np.add.at(out, (owner[valid], at[valid]), weight)
     return out / _norms(sizes)[:, None]
 
 
@@ -90,11 +112,12 @@ class Model:
     weights: np.ndarray = None
 
     def features(self, block: Block) -> np.ndarray:
-        """Per text: highest word score, mean of the three highest, and the
-        number and share of words beyond the margin, each on a log scale."""
-        words = find_words(block, ~ASCII_SPACE)
+        """Per text: its highest word score; the number of words that lean to
+        toxic, and of those that do so clearly; and the share of the former.
+        Numbers are on a log scale."""
+        words = _trimmed_words(block)
         out = np.zeros((len(block), 4))
-        out[:, :2] = -2.0
+        out[:, 0] = -2.0
         held = np.flatnonzero(words.counts)
         if not len(held):
             return out
@@ -102,21 +125,11 @@ class Model:
         total = np.zeros(len(codes), np.float32)
         for code, weight, valid in _subsequences(codes, left):
             total += self.table[code] * (valid * np.float32(weight))
-        sizes = words.ends - words.starts + 2
-        scores = np.add.reduceat(total, first) / _norms(sizes) + self.offset
-        starts = words.bounds[held]
+        scores = np.add.reduceat(total, first) / _norms(words.ends - words.starts + 2) + self.offset
         text = np.repeat(np.arange(len(block)), words.counts)
-        toxic = np.bincount(text[scores > 0], minlength=len(block))
-        rest, tops = scores.copy(), []
-        for _ in range(3):
-            top = np.maximum.reduceat(rest, starts)
-            tops.append(top)
-            hit = np.flatnonzero(rest == np.repeat(top, words.counts[held]))
-            rest[hit[np.unique(text[hit], return_index=True)[1]]] = -2.0
-        out[held, 0] = np.maximum(tops[0], -2.0)
-        out[held, 1] = np.maximum(np.mean(tops, axis=0), -2.0)
-        out[:, 2] = np.log1p(toxic)
-        out[:, 3] = np.log1p(1000 * toxic / np.maximum(words.counts, 1))
+        leaning, clear = (np.bincount(text[scores > least], minlength=len(block)) for least in (0, 0.3))
+        out[held, 0] = np.maximum(np.maximum.reduceat(scores, words.bounds[held]), -2.0)
+        out[:, 1:] = np.log1p(np.c_[leaning, clear, 1000 * leaning / np.maximum(words.counts, 1)])
         return out
 
     def probability(self, features: np.ndarray) -> np.ndarray:
@@ -126,21 +139,26 @@ class Model:
 
 def _train_words(words: list[bytes], toxic: np.ndarray, clean: np.ndarray, landmarks: int) -> Model:
     """Linear machine over the Nyström map of words weighted by both labels."""
-    vectors = subsequence_vectors(words)
     # Landmarks: the words that speak most for either label.
     lean = np.argsort(clean - toxic, kind="stable")
-    chosen = np.unique(np.r_[lean[:landmarks // 2], lean[-(landmarks // 2):]])
-    kernel = vectors[chosen] @ vectors[chosen].T
+    chosen = [words[i] for i in np.unique(np.r_[lean[:landmarks // 2], lean[-(landmarks // 2):]])]
+    every = subsequence_vectors(chosen)
+    columns = np.flatnonzero(every.any(axis=0))
+    marks = every[:, columns]
+    del every
+    kernel = marks @ marks.T
     values, axes = np.linalg.eigh(kernel.astype(np.float64))
     kept = values > 1e-6 * values.max()
     root = axes[:, kept] / np.sqrt(values[kept])
-    mapped = np.c_[(vectors @ vectors[chosen].T) @ root, np.ones(len(words))]
+    alike = np.concatenate([subsequence_vectors(words[i:i + 500], columns) @ marks.T
+                            for i in range(0, len(words), 500)])
+    mapped = np.c_[alike @ root, np.ones(len(words))]
     # Squared hinge loss, by Newton steps on the words inside the margin.
     label = np.r_[np.ones(len(words)), -np.ones(len(words))]
     weight = np.r_[toxic, clean]
     both = np.r_[mapped, mapped]
     w = np.zeros(both.shape[1])
-    ridge = np.eye(len(w)) * 0.1
+    ridge = np.eye(len(w)) * RIDGE
     ridge[-1, -1] = 1e-6
     for _ in range(30):
         inside = (label * (both @ w) < 1) & (weight > 0)
@@ -149,8 +167,9 @@ def _train_words(words: list[bytes], toxic: np.ndarray, clean: np.ndarray, landm
         if np.abs(new - w).max() < 1e-6:
             break
         w = new
-    folded = (root @ w[:-1]) @ vectors[chosen]
-    return Model(folded.astype(np.float32), float(w[-1]))
+    table = np.zeros(LETTERS ** 3, np.float32)
+    table[columns] = (root @ w[:-1]) @ marks
+    return Model(table, float(w[-1]))
 
 
 def _fit_texts(model: Model, x: np.ndarray, y: np.ndarray) -> None:
@@ -176,7 +195,7 @@ def _words_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         toxic = batch.column(0).to_numpy()
         for block in blocks(batch.column(1)):
-            words = find_words(block, ~ASCII_SPACE)
+            words = _trimmed_words(block)
             text = np.repeat(np.arange(len(block)), words.counts)
             hashes = hash_words(block, words, lower=True)
             order = np.lexsort((hashes, text))
@@ -206,11 +225,11 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", t
 
 
 def learn(labelled: DataFrame, text: str = "text", toxic: str = "toxic", *, max_words: int = 6000,
-          landmarks: int = 256) -> Model:
+          landmarks: int = 512) -> Model:
     """Train on texts labelled 1 (toxic) or 0, which are read several times.
 
-    Of their words the ``max_words`` that speak most for either label are
-    used. Rows with a null text or label are not used. If one label is
+    Of their words at most ``max_words`` are used: those that speak most for
+    either label, and others drawn by hash. Rows with a null text or label are not used. If one label is
     missing, nothing can be learned and every text gets the share of label 1.
     """
     sample = labelled.select(F.col(toxic).cast("long").alias("toxic"), F.col(text).alias("text")).where(
@@ -225,13 +244,14 @@ def learn(labelled: DataFrame, text: str = "text", toxic: str = "toxic", *, max_
     counted = (sample.mapInArrow(_words_by_label, "word binary, toxic long").groupBy("word")
                .agg(F.sum("toxic").alias("n1"), F.sum(1 - F.col("toxic")).alias("n0"), lean.alias("lean"))
                .where("n1 + n0 >= 3"))
-    half = max_words // 2
-    rows = (counted.orderBy(F.desc("lean"), "word").limit(half)
-            .union(counted.orderBy(F.asc("lean"), "word").limit(half)).distinct().toPandas())
+    third = max_words // 3
+    rows = (counted.orderBy(F.desc("lean"), "word").limit(third)
+            .union(counted.orderBy(F.asc("lean"), "word").limit(third))
+            .union(counted.orderBy(F.xxhash64("word"), "word").limit(third)).distinct().toPandas())
     if rows.empty:
         return learn(labelled.where(F.lit(False)), text, toxic)
-    # Both labels weigh the same in total, whatever their share of the texts.
-    model = _train_words([bytes(w) for w in rows["word"]], rows["n1"].to_numpy(float) * (n0 / n1),
+    # A word that is as usual in toxic texts as elsewhere comes out as clean.
+    model = _train_words([bytes(w) for w in rows["word"]], rows["n1"].to_numpy(float) * TOXIC_WEIGHT,
                          rows["n0"].to_numpy(float), landmarks)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
