@@ -9,8 +9,9 @@ documents form components.
    (rare shingles before widespread ones). A pair that reaches the threshold
    must meet in one of these inverted lists.
 3. Lists with several classes are searched: a query class looks up which
-   members of its lists share enough shingles with it (T-occurrence search:
-   short inverted lists are merged, long ones only probed, as in DivideSkip).
+   members of its lists, if they share enough of the posted shingles, share
+   enough of all (T-occurrence search: short inverted lists are merged, long
+   ones only probed, as in DivideSkip).
 4. Queries go on until, in every list, all classes outside one component have
    been queried. Members of a component need no links among themselves, so a
    large group of near copies costs a few queries, not all its pairs, and no
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import merge_labels
@@ -38,6 +39,7 @@ THRESHOLD = (3, 4)
 MAX_WIDESPREAD = 1 << 17
 # Rounds with one query per list, before every query left is asked at once.
 SINGLE_QUERY_ROUNDS = 4
+MAX_FILTER_BITS = 1 << 27
 
 
 def shingle_sets(texts: pa.Array, width: int = WIDTH) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -119,51 +121,84 @@ def prefix_length(sizes: np.ndarray) -> np.ndarray:
     return np.where(sizes > 0, sizes - -(-sizes * num // den) + 1, 0)
 
 
-def _signatures(widespread: np.ndarray):
-    """Arrow function: class, set size and first shingles of each text."""
+def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Set size and class of each text."""
+    for batch in batches:
+        for first, flat, sizes in shingle_sets(batch.column(1)):
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).slice(first, len(sizes)), pa.array(sizes), set_classes(flat, sizes)],
+                names=["doc_id", "n_shingles", "cls"])
+
+
+def _new_classes(cls: pa.Array, seen: set[int]) -> np.ndarray:
+    """Places of the classes that this task has not met before."""
+    fresh = []
+    for i, c in enumerate(cls.to_pylist()):
+        if c is not None and c not in seen:
+            seen.add(c)
+            fresh.append(i)
+    return np.array(fresh, np.int64)
+
+
+def _postings(widespread: np.ndarray):
+    """Arrow function: ``(token, cls)`` for the first shingles of each set.
+
+    A task posts a class once, so exact copies don't lengthen the lists.
+    """
     top = np.uint64(1 << 63)
     maybe = np.zeros(1 << 20, bool)
     maybe[widespread >> np.uint64(41)] = True
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
-            for first, flat, sizes in shingle_sets(batch.column(batch.num_columns - 1)):
+            for _, flat, sizes in shingle_sets(batch.column(0)):
+                cls = set_classes(flat, sizes)
                 ends = np.cumsum(sizes)
                 starts = ends - sizes
-                cls = set_classes(flat, sizes)
                 common = np.flatnonzero(maybe[flat >> np.uint64(41)])
                 common = common[np.isin(flat[common], widespread)]
-                ordered = flat.copy()
-                ordered[common] |= top
-                wanted = prefix_length(sizes)
-                touched = np.unique(np.searchsorted(ends, common, "right"))
-                for i in touched:
-                    ordered[starts[i]:ends[i]].sort()
-                take = np.arange(int(wanted.sum())) + np.repeat(starts - (np.cumsum(wanted) - wanted), wanted)
-                prefix = pa.ListArray.from_arrays(
-                    pa.array(np.r_[0, np.cumsum(wanted)].astype(np.int32)),
-                    pa.array(ordered[take].view(np.int64)))
-                kept = [batch.column(c).slice(first, len(sizes)) for c in range(batch.num_columns - 1)]
+                flat[common] |= top
+                for i in np.unique(np.searchsorted(ends, common, "right")):
+                    flat[starts[i]:ends[i]].sort()
+                fresh = _new_classes(cls, seen)
+                wanted = prefix_length(sizes[fresh])
+                take = np.arange(int(wanted.sum())) + np.repeat(starts[fresh] - (np.cumsum(wanted) - wanted), wanted)
                 yield pa.RecordBatch.from_arrays(
-                    [*kept, pa.array(sizes), cls, prefix],
-                    names=["doc_id", "n_shingles", "cls", "prefix"])
+                    [pa.array(flat[take].view(np.int64)), cls.take(pa.array(np.repeat(fresh, wanted)))],
+                    names=["token", "cls"])
 
     return run
 
 
-def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sets of the texts that were wanted for their class.
+def id_filter(ids: DataFrame, id_: str, bits: int) -> np.ndarray:
+    """A bit per possible value of an id modulo ``bits``, set where ids exist."""
+    place = F.pmod(F.col(id_), F.lit(bits))
+    words = (ids.select(F.floor(place / 64).alias("word"), (place % 64).cast("int").alias("bit"))
+             .groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toPandas())
+    out = np.zeros(bits // 64, np.int64)
+    out[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    return np.unpackbits(out.view(np.uint8), bitorder="little")
 
-    Rows that share an id but not a text arrive together; the class tells
-    which text is meant.
-    """
-    for batch in batches:
-        for first, flat, sizes in shingle_sets(batch.column(1)):
-            values = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32)),
-                                              pa.array(flat.view(np.int64)))
-            wanted = batch.column(0).slice(first, len(sizes))
-            meant = pc.fill_null(pc.equal(wanted, set_classes(flat, sizes)), False)
-            yield pa.RecordBatch.from_arrays([wanted, values], names=["cls", "shingles"]).filter(meant)
+
+def _full_sets(wanted: np.ndarray):
+    """Arrow function: class and whole set of each text whose id may be wanted."""
+    packed = np.packbits(wanted)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        flags = np.unpackbits(packed)
+        seen: set[int] = set()
+        for batch in batches:
+            batch = batch.filter(pc.is_valid(batch.column(0)))
+            batch = batch.filter(pa.array(flags[batch.column(0).to_numpy() % len(flags)].astype(bool)))
+            for _, flat, sizes in shingle_sets(batch.column(1)):
+                cls = set_classes(flat, sizes)
+                sets = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32)),
+                                                pa.array(flat.view(np.int64)))
+                fresh = pa.array(_new_classes(cls, seen))
+                yield pa.RecordBatch.from_arrays([cls.take(fresh), sets.take(fresh)], names=["cls", "shingles"])
+
+    return run
 
 
 def t_occurrence(lists: list[np.ndarray], needed: np.ndarray) -> np.ndarray:
@@ -234,9 +269,9 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _next_queries(lists: DataFrame, labels: DataFrame, all_left: bool) -> DataFrame:
     """``lists`` with their classes' components and the queries to ask now.
 
-    In each list the component with the most classes may stay unasked.
+    In each list the component with the most classes may stay unasked. A class
+    that is asked for one list is asked for all of its lists.
     """
-    num, den = THRESHOLD
     named = (lists.join(labels, "cls", "left")
              .withColumn("comp", F.coalesce("comp", "cls")))
     same = Window.partitionBy("token", "comp")
@@ -244,20 +279,47 @@ def _next_queries(lists: DataFrame, labels: DataFrame, all_left: bool) -> DataFr
     ranked = (named.withColumn("__members", F.count(F.lit(1)).over(same))
               .withColumn("__main", F.max(F.struct("__members", "comp")).over(whole)["comp"])
               .withColumn("__open", ~F.col("asked") & (F.col("comp") != F.col("__main"))))
-    if all_left:
-        return ranked.withColumn("ask", F.col("__open"))
     first = F.min(F.when(F.col("__open"), F.col("cls"))).over(whole)
-    return ranked.withColumn("ask", F.coalesce(F.col("cls") == first, F.lit(False)))
+    wanted = F.col("__open") if all_left else F.coalesce(F.col("cls") == first, F.lit(False))
+    return (ranked.withColumn("__wanted", wanted)
+            .withColumn("ask", F.max("__wanted").over(Window.partitionBy("cls")))
+            .select("token", "cls", "n", "comp", "asked", "ask"))
 
 
-def _links(asked: DataFrame, sets: DataFrame) -> DataFrame:
-    """Search every asked class among the other components in its lists."""
+def _enough_shared(n: Column, m: Column, shared: Column) -> Column:
+    """Whether sets of sizes ``n`` and ``m`` can still be similar if ``shared``
+    of their posted shingles agree.
+
+    All common shingles up to the point where the first of the two postings
+    ends are posted for both; beyond it, that set has one less than
+    ``num/den`` of its size left.
+    """
+    num, den = THRESHOLD
+    needed = F.ceil((n + m) * num / F.lit(num + den))
+    return shared >= needed - F.ceil(F.greatest(n, m) * num / F.lit(den)) + 1
+
+
+def _links(asked: DataFrame, holders: DataFrame, docs: DataFrame) -> DataFrame:
+    """Search every asked class among the other components in its lists.
+
+    Whole sets are made only for the classes that are left in some pair.
+    """
     num, den = THRESHOLD
     query = asked.where("ask").select("token", F.col("cls").alias("query"), F.col("n").alias("nq"),
                                       F.col("comp").alias("cq"))
     fits = F.least("n", "nq") * den >= F.greatest("n", "nq") * num
-    pairs = (asked.select("token", "cls", "n", "comp").join(query, "token")
-             .where((F.col("comp") != F.col("cq")) & fits).select("query", "cls").distinct())
+    # Stored, so that Spark knows their size and sends few pairs to the sets, not the sets to them.
+    pairs = stage(asked.select("token", "cls", "n", "comp").join(query, "token")
+                  .where((F.col("comp") != F.col("cq")) & fits)
+                  .groupBy("query", "cls", "n", "nq").agg(F.count(F.lit(1)).alias("shared"))
+                  .where(_enough_shared(F.col("n"), F.col("nq"), F.col("shared")))
+                  .select("query", "cls"), "shingle-pairs")
+    met = pairs.select(F.explode(F.array("query", "cls")).alias("cls")).distinct()
+    ids = stage(holders.join(met, "cls").where("doc_id is not null").select("doc_id"), "shingle-ids")
+    # Some 128 bits per id keep the filter sharp; past its limit it only lets more texts through.
+    bits = min(max(1 << (128 * ids.count()).bit_length(), 1 << 16), MAX_FILTER_BITS)
+    sets = stage(docs.mapInArrow(_full_sets(id_filter(ids, "doc_id", bits)), "cls long, shingles array<long>"),
+                 "shingle-sets")
     rows = (pairs.join(sets.select("cls", F.col("shingles").alias("cls_set")), "cls")
             .join(sets.select(F.col("cls").alias("query"), F.col("shingles").alias("query_set")), "query")
             .select("query", "query_set", "cls", "cls_set"))
@@ -275,21 +337,15 @@ def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     hold links with equal texts alone.
     """
     named = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    signed = stage(named.mapInArrow(_signatures(widespread_shingles(named, "text")),
-                                    "doc_id long, n_shingles long, cls long, prefix array<long>"),
-                   "shingle-signatures")
-    classes = signed.where("cls is not null").groupBy("cls")
-    posted = (classes.agg(F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix"))
-              .select("cls", "n", F.explode("prefix").alias("token")))
-    lists = stage(posted.withColumn("__last", F.max("cls").over(Window.partitionBy("token")))
-                  .withColumn("__first", F.min("cls").over(Window.partitionBy("token")))
-                  .where("__first < __last")
-                  .select("token", "cls", "n", F.lit(False).alias("asked")), "shingle-lists")
-    involved = lists.select("cls").distinct()
-    holders = (signed.select("doc_id", "cls").join(involved, "cls").groupBy("cls")
-               .agg(F.min("doc_id").alias("doc_id")))
-    texts = (named.join(holders, "doc_id").select("cls", "text"))
-    sets = stage(texts.mapInArrow(_full_sets, "cls long, shingles array<long>"), "shingle-sets")
+    signed = stage(named.mapInArrow(_signatures, "doc_id long, n_shingles long, cls long"), "shingle-signatures")
+    token = Window.partitionBy("token")
+    posted = (named.select("text").mapInArrow(_postings(widespread_shingles(named, "text")), "token long, cls long")
+              .withColumn("__first", F.min("cls").over(token)).withColumn("__last", F.max("cls").over(token)))
+    shared = stage(posted.where("__first < __last").select("token", "cls").distinct(), "shingle-shared")
+    holders = stage(signed.join(shared.select("cls").distinct(), "cls").groupBy("cls")
+                    .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")), "shingle-holders")
+    involved = holders.select("cls")
+    lists = shared.join(holders.select("cls", "n"), "cls").withColumn("asked", F.lit(False))
 
     labels = None
     for turn in range(SINGLE_QUERY_ROUNDS + 1):
@@ -297,7 +353,7 @@ def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
         asked = stage(_next_queries(lists, known, turn == SINGLE_QUERY_ROUNDS), "shingle-queries")
         if not asked.where("ask").head(1):
             break
-        labels = merge_labels(known, _links(asked, sets))
+        labels = merge_labels(known, _links(asked, holders, named))
         lists = asked.select("token", "cls", "n", (F.col("asked") | F.col("ask")).alias("asked"))
 
     smallest = signed.where("cls is not null").groupBy("cls").agg(F.min("doc_id").alias("least"))
