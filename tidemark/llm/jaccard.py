@@ -280,9 +280,12 @@ def _next_queries(lists: DataFrame, labels: DataFrame, all_left: bool) -> DataFr
               .withColumn("__main", F.max(F.struct("__members", "comp")).over(whole)["comp"])
               .withColumn("__open", ~F.col("asked") & (F.col("comp") != F.col("__main"))))
     first = F.min(F.when(F.col("__open"), F.col("cls"))).over(whole)
-    wanted = F.col("__open") if all_left else F.coalesce(F.col("cls") == first, F.lit(False))
-    return (ranked.withColumn("__wanted", wanted)
-            .withColumn("ask", F.max("__wanted").over(Window.partitionBy("cls")))
+    lists_of = Window.partitionBy("cls")
+    leads = F.sum(F.when(F.col("cls") == F.col("__first"), 1).otherwise(0)).over(lists_of)
+    opens = F.sum(F.col("__open").cast("int")).over(lists_of)
+    # One class leads most lists of a group of copies; the few that lack it wait for a later turn.
+    ask = opens > 0 if all_left else (opens > 0) & (2 * leads >= opens)
+    return (ranked.withColumn("__first", first).withColumn("ask", ask)
             .select("token", "cls", "n", "comp", "asked", "ask"))
 
 
