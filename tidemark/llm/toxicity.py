@@ -142,10 +142,8 @@ def _train_words(words: list[bytes], toxic: np.ndarray, clean: np.ndarray, landm
     # Landmarks: the words that speak most for either label.
     lean = np.argsort(clean - toxic, kind="stable")
     chosen = [words[i] for i in np.unique(np.r_[lean[:landmarks // 2], lean[-(landmarks // 2):]])]
-    every = subsequence_vectors(chosen)
-    columns = np.flatnonzero(every.any(axis=0))
-    marks = every[:, columns]
-    del every
+    columns = np.unique(np.concatenate([np.flatnonzero(subsequence_vectors([c])[0]) for c in chosen]))
+    marks = subsequence_vectors(chosen, columns)
     kernel = marks @ marks.T
     values, axes = np.linalg.eigh(kernel.astype(np.float64))
     kept = values > 1e-6 * values.max()
