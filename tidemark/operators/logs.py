@@ -21,23 +21,24 @@ from tidemark.functions.logline import (event_fields, is_valid_event, parse_line
 SLICE_MS = 10_000
 
 
-def parse_messages(raw: DataFrame) -> DataFrame:
-    """Every log row with its parsed fields and a ``valid`` flag.
+def parse_messages(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Every log row with its parsed fields, a ``valid`` flag and the ``carry``
+    columns of ``raw``.
 
     The line is parsed once into a variant. It is produced by a generator so
     that the validity filter applied later cannot be pushed below the parse
     and repeat it.
     """
-    parsed = raw.select("seq", "line",
+    parsed = raw.select("seq", "line", *carry,
                         F.explode(F.array(parse_line(F.col("line")))).alias("_v"))
     v = F.col("_v")
-    return parsed.select("seq", "line", is_valid_event(v).alias("valid"), *event_fields(v))
+    return parsed.select("seq", "line", *carry, is_valid_event(v).alias("valid"), *event_fields(v))
 
 
-def parse_logs(raw: DataFrame) -> DataFrame:
+def parse_logs(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Valid events: lines that are JSON objects with a non-empty string
     ``common.mid`` and an integer ``ts``. Copies of a row are not removed."""
-    return parse_messages(raw).filter("valid").drop("valid")
+    return parse_messages(raw, carry).filter("valid").drop("valid")
 
 
 def log_quarantine(raw: DataFrame) -> DataFrame:

@@ -68,11 +68,13 @@ MEASURES = ("uv_ct", "pv_ct", "sv_ct", "uj_ct", "dur_sum")
 KEYS = ("vc", "ch", "ar", "is_new")
 
 
-def visitor_measures(pages: DataFrame, visits: DataFrame, bounced: DataFrame) -> DataFrame:
+def visitor_measures(pages: DataFrame, visits: DataFrame, bounced: DataFrame,
+                     carry: tuple[str, ...] = ()) -> DataFrame:
     """One measure row per page view, first visit and bounce.
 
     Page views count ``pv_ct`` 1, ``sv_ct`` 1 on an entry page and the time
-    spent; a first visit counts ``uv_ct`` 1; a bounce ``uj_ct`` 1.
+    spent; a first visit counts ``uv_ct`` 1; a bounce ``uj_ct`` 1. Columns in
+    ``carry``, such as a stream's watermarked time, are passed on.
     """
     zero = F.lit(0).cast("bigint")
     one = F.lit(1).cast("bigint")
@@ -80,7 +82,7 @@ def visitor_measures(pages: DataFrame, visits: DataFrame, bounced: DataFrame) ->
     def shaped(df: DataFrame, source: str, uv, pv, sv, uj, dur) -> DataFrame:
         return df.select("seq", F.lit(source).alias("source"), *KEYS,
                          uv.alias("uv_ct"), pv.alias("pv_ct"), sv.alias("sv_ct"),
-                         uj.alias("uj_ct"), dur.alias("dur_sum"), "ts")
+                         uj.alias("uj_ct"), dur.alias("dur_sum"), "ts", *carry)
 
     page_rows = shaped(pages, "page", zero, one,
                        F.when(is_entry_page(), one).otherwise(zero), zero,

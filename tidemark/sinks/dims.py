@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.session import path_exists
+
 
 class DimStore:
     def __init__(self, spark: SparkSession, root: str, initial: DataFrame):
@@ -21,12 +23,11 @@ class DimStore:
 
     def published(self) -> list[int]:
         """Published version numbers (a handful of small marker files)."""
-        try:
-            rows = (self.spark.read.schema("version bigint")
-                    .option("recursiveFileLookup", "true")
-                    .json(f"{self.root}/_published").collect())
-        except Exception:
+        markers = f"{self.root}/_published"
+        if not path_exists(self.spark, markers):
             return []
+        rows = (self.spark.read.schema("version bigint").option("recursiveFileLookup", "true")
+                .json(markers).collect())
         return sorted(r.version for r in rows)
 
     def current(self) -> DataFrame:

@@ -44,8 +44,8 @@ def base_db_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         routed.persist()
         cdc.routed_rows(routed).write.mode("overwrite").parquet(
             f"{base}/routed/batch={batch_id}")
-        (cdc.routed_messages(routed).write.mode("overwrite").partitionBy("topic")
-         .json(f"{base}/topics/batch={batch_id}"))
+        (cdc.routed_messages(routed).select("topic", "value").write.mode("overwrite")
+         .partitionBy("topic").text(f"{base}/topics/batch={batch_id}"))
         routed.unpersist()
 
     run_to_end(change_stream(spark, tables_dir), "base_db_stream", base,

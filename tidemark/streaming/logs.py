@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (BooleanType, DateType, LongType, StringType, StructField,
-                               StructType)
+                               StructType, TimestampType)
 
 from tidemark.functions.clock import SHOP_OFFSET, millis_to_date
 from tidemark.operators import logs, visits
@@ -34,6 +34,9 @@ DUPLICATE_WINDOW = "10 minutes"
 # are only decided 10 seconds after their page.
 EVENT_DELAY = "2 seconds"
 BOUNCE_DELAY = "12 seconds"
+# First visits count however late their event is, so only the arrival time
+# bounds their state, with room for files that are read out of order.
+VISIT_DELAY = "24 hours"
 VISIT_STATE_TTL_MS = 24 * 3600 * 1000
 
 EVENT_SCHEMA = StructType([
@@ -44,6 +47,7 @@ EVENT_SCHEMA = StructType([
     StructField("is_start", BooleanType()), StructField("page_id", StringType()),
     StructField("last_page_id", StringType()), StructField("during_time", LongType()),
     StructField("claim_dropped", BooleanType()),
+    StructField("arrived_at", TimestampType()), StructField("event_time", TimestampType()),
 ])
 _EVENT_COLUMNS = [f.name for f in EVENT_SCHEMA.fields]
 
@@ -86,9 +90,11 @@ def clean_event_stream(messages: DataFrame) -> DataFrame:
     """Valid events with ``is_new`` repaired in arrival order.
 
     Only claims of "1" pass through the keyed state; state per device is one
-    flag and never expires.
+    flag and never expires. ``event_time`` is ``ts``, but never later than the
+    message's arrival, so a device clock that runs ahead can't move a watermark.
     """
-    parsed = logs.parse_logs(messages).select(
+    parsed = logs.parse_logs(messages, ("arrived_at",)).withColumn(
+        "event_time", F.least(F.timestamp_millis(F.col("ts")), F.col("arrived_at"))).select(
         *[c for c in _EVENT_COLUMNS if c != "claim_dropped"])
     claims = parsed.filter(F.col("is_new") == "1")
     others = parsed.filter(~F.col("is_new").eqNullSafe("1")).withColumn(
@@ -123,12 +129,13 @@ VISIT_SCHEMA = StructType([
     StructField("visit_date", DateType()), StructField("ts", LongType()),
     StructField("vc", StringType()), StructField("ch", StringType()),
     StructField("ar", StringType()), StructField("is_new", StringType()),
+    StructField("event_time", TimestampType()),
 ])
 
 
 def _first_visit(key, batches, state):
     """Per (device, day): emit the first-arriving entry page once. The state
-    expires once event time passes 24 hours after its last write."""
+    expires once arrivals pass 24 hours after its last write."""
     if state.hasTimedOut:
         state.remove()
         return
@@ -137,19 +144,19 @@ def _first_visit(key, batches, state):
         return
     if not state.exists:
         yield rows.head(1)[[f.name for f in VISIT_SCHEMA.fields]]
-    last = max(int(rows["ts"].max()), state.get[0] if state.exists else 0)
+    last = max(int(rows["arrived_ms"].max()), state.get[0] if state.exists else 0)
     state.update((last,))
-    state.setTimeoutTimestamp(last + VISIT_STATE_TTL_MS)
+    state.setTimeoutTimestamp(max(last + VISIT_STATE_TTL_MS, state.getCurrentWatermarkMs() + 1))
 
 
 def unique_visit_stream_frame(pages: DataFrame, offset: str = SHOP_OFFSET) -> DataFrame:
     entries = (pages.filter(logs.is_entry_page())
                .withColumn("visit_date", millis_to_date(F.col("ts"), offset))
-               .withColumn("event_time", F.timestamp_millis(F.col("ts")))
-               .withWatermark("event_time", EVENT_DELAY)
-               .select(*[f.name for f in VISIT_SCHEMA.fields], "event_time"))
+               .withColumn("arrived_ms", F.unix_millis("arrived_at"))
+               .withWatermark("arrived_at", VISIT_DELAY)
+               .select(*[f.name for f in VISIT_SCHEMA.fields], "arrived_ms", "arrived_at"))
     return entries.groupBy("mid", "visit_date").applyInPandasWithState(
-        _first_visit, VISIT_SCHEMA, StructType([StructField("last_ts", LongType())]),
+        _first_visit, VISIT_SCHEMA, StructType([StructField("last_arrival", LongType())]),
         "append", GroupStateTimeout.EventTimeTimeout)
 
 
@@ -165,7 +172,7 @@ BOUNCE_SCHEMA = StructType([
     StructField("seq", LongType()), StructField("mid", StringType()),
     StructField("ts", LongType()), StructField("vc", StringType()),
     StructField("ch", StringType()), StructField("ar", StringType()),
-    StructField("is_new", StringType()),
+    StructField("is_new", StringType()), StructField("event_time", TimestampType()),
 ])
 _PENDING = StructType([StructField(f.name, f.dataType) for f in BOUNCE_SCHEMA.fields])
 
@@ -195,7 +202,8 @@ def _bounce_detector(within_ms: int):
                 pending = tuple(getattr(row, c) for c in cols)
         if pending is not None:
             state.update(pending)
-            state.setTimeoutTimestamp(int(pending[2]) + within_ms)
+            due = int(pd.Timestamp(pending[-1]).timestamp() * 1000) + within_ms
+            state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs() + 1))
         elif state.exists:
             state.remove()
         if out:
@@ -206,8 +214,7 @@ def _bounce_detector(within_ms: int):
 
 def user_jump_stream_frame(pages: DataFrame, within_ms: int = visits.BOUNCE_WITHIN_MS,
                            delay: str = EVENT_DELAY) -> DataFrame:
-    timed = (pages.withColumn("event_time", F.timestamp_millis(F.col("ts")))
-             .withWatermark("event_time", delay)
+    timed = (pages.withWatermark("event_time", delay)
              .select("seq", "mid", "ts", "vc", "ch", "ar", "is_new", "last_page_id",
                      "event_time"))
     return timed.groupBy("mid").applyInPandasWithState(
@@ -229,14 +236,12 @@ def visitor_stats_stream_frame(pages: DataFrame, visits_df: DataFrame, bounces_d
     """Windowed visitor statistics over three watermarked inputs; rows that
     arrive after their window closed are dropped."""
     def timed(df: DataFrame, delay: str) -> DataFrame:
-        return (df.withColumn("event_time", F.timestamp_millis(F.col("ts")))
-                .withWatermark("event_time", delay))
+        return df.withWatermark("event_time", delay)
 
     measures = visits.visitor_measures(timed(pages, EVENT_DELAY), timed(visits_df, EVENT_DELAY),
-                                       timed(bounces_df, BOUNCE_DELAY))
+                                       timed(bounces_df, BOUNCE_DELAY), carry=("event_time",))
     size_ms = int(size.split()[0]) * 1000
-    grouped = (measures.withColumn("event_time", F.timestamp_millis(F.col("ts")))
-               .groupBy(F.window("event_time", size), *visits.KEYS)
+    grouped = (measures.groupBy(F.window("event_time", size), *visits.KEYS)
                .agg(*[F.sum(m).alias(m) for m in visits.MEASURES], F.min("ts").alias("ts")))
     start = F.unix_millis(F.col("window.start"))
     return grouped.select(*visits.window_labels(start, size_ms), *visits.KEYS,
