@@ -270,23 +270,27 @@ def _next_queries(lists: DataFrame, labels: DataFrame, all_left: bool) -> DataFr
     """``lists`` with their classes' components and the queries to ask now.
 
     In each list the component with the most classes may stay unasked. A class
-    that is asked for one list is asked for all of its lists.
+    that is asked for one list is asked for all of its lists. A list without
+    classes left to ask is done for good, and classes whose lists are all done
+    are left out.
     """
     named = (lists.join(labels, "cls", "left")
-             .withColumn("comp", F.coalesce("comp", "cls")))
+             .withColumn("comp", F.coalesce("comp", "cls"))
+             .repartition("token"))  # one shuffle for both windows over tokens
     same = Window.partitionBy("token", "comp")
     whole = Window.partitionBy("token")
     ranked = (named.withColumn("__members", F.count(F.lit(1)).over(same))
               .withColumn("__main", F.max(F.struct("__members", "comp")).over(whole)["comp"])
-              .withColumn("__open", ~F.col("asked") & (F.col("comp") != F.col("__main"))))
+              .withColumn("__open", ~F.col("done") & ~F.col("asked") & (F.col("comp") != F.col("__main"))))
     first = F.min(F.when(F.col("__open"), F.col("cls"))).over(whole)
     lists_of = Window.partitionBy("cls")
     leads = F.sum(F.when(F.col("cls") == F.col("__first"), 1).otherwise(0)).over(lists_of)
     opens = F.sum(F.col("__open").cast("int")).over(lists_of)
     # One class leads most lists of a group of copies; the few that lack it wait for a later turn.
     ask = opens > 0 if all_left else (opens > 0) & (2 * leads >= opens)
-    return (ranked.withColumn("__first", first).withColumn("ask", ask)
-            .select("token", "cls", "n", "comp", "asked", "ask"))
+    return (ranked.withColumn("__first", first).withColumn("done", F.col("__first").isNull())
+            .withColumn("ask", ask).withColumn("__left", F.max(~F.col("done")).over(lists_of)).where("__left")
+            .select("token", "cls", "n", "comp", "asked", "done", "ask"))
 
 
 def _enough_shared(n: Column, m: Column, shared: Column) -> Column:
@@ -348,7 +352,7 @@ def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     holders = stage(signed.join(shared.select("cls").distinct(), "cls").groupBy("cls")
                     .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")), "shingle-holders")
     involved = holders.select("cls")
-    lists = shared.join(holders.select("cls", "n"), "cls").withColumn("asked", F.lit(False))
+    lists = shared.join(holders.select("cls", "n"), "cls").withColumns({"asked": F.lit(False), "done": F.lit(False)})
 
     labels = None
     for turn in range(SINGLE_QUERY_ROUNDS + 1):
@@ -357,7 +361,7 @@ def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
         if not asked.where("ask").head(1):
             break
         labels = merge_labels(known, _links(asked, holders, named))
-        lists = asked.select("token", "cls", "n", (F.col("asked") | F.col("ask")).alias("asked"))
+        lists = asked.select("token", "cls", "n", "done", (F.col("asked") | F.col("ask")).alias("asked"))
 
     smallest = signed.where("cls is not null").groupBy("cls").agg(F.min("doc_id").alias("least"))
     if labels is not None:
