@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.clock import SHOP_OFFSET, text_to_millis
 from tidemark.functions.images import after_json, image_texts
-from tidemark.operators.joins import lookup_side
 
 SHOP_DATABASE = "shop"
 ROUTED_SINK_TYPES = ("kafka", "hbase")
@@ -71,15 +70,14 @@ def route_changes(changes: DataFrame, rules: DataFrame) -> DataFrame:
     """Match non-delete changes of the shop database to the current rules by
     (table, type); keep sink types kafka and hbase.
 
-    Adds the rule's sink columns; the rule table is broadcast after a size
-    check.
+    Adds the rule's sink columns.
     """
     live = current_rules(rules).filter(F.col("sink_type").isin(*ROUTED_SINK_TYPES))
     live = live.select("source_table", "operate_type", "sink_type", "sink_table",
                        "sink_columns", "sink_pk", "rule_seq")
     candidates = drop_deletes(changes).filter(F.col("database") == SHOP_DATABASE)
     return candidates.join(
-        lookup_side(live),
+        live,
         (F.col("table_name") == F.col("source_table")) & (F.col("type") == F.col("operate_type")),
         "inner")
 

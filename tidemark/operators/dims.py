@@ -8,8 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.joins import lookup_side
-
 MONEY = "decimal(16,2)"
 
 
@@ -36,15 +34,15 @@ def lookup(facts: DataFrame, dim: DataFrame, key: str, columns: dict[str, str],
            hit_flag: str | None = None) -> DataFrame:
     """Left-join ``facts`` to ``dim`` where ``dim.id`` equals ``facts[key]``
     written as a number. ``columns`` maps output name to dimension column.
-    A miss leaves the attributes null. The dimension is broadcast only when
-    it is proven small.
+    A miss leaves the attributes null. Spark picks the join by the
+    dimension's size in bytes.
     """
     picked = dim.select(F.col("id").alias("_dim_id"),
                         *[F.col(src).alias(out) for out, src in columns.items()])
     if hit_flag:
         picked = picked.withColumn(hit_flag, F.lit(True))
     facts = facts.drop(*[c for c in columns if c in facts.columns])
-    joined = facts.join(lookup_side(picked), _key_text(F.col(key)) == F.col("_dim_id"), "left")
+    joined = facts.join(picked, _key_text(F.col(key)) == F.col("_dim_id"), "left")
     return joined.drop("_dim_id")
 
 

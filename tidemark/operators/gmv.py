@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.clock import SHOP_OFFSET, offset_millis
+
 
 def _stt_day(stt) -> F.Column:
     return F.regexp_replace(F.substring(stt, 1, 10), "-", "").cast("int")
@@ -22,10 +24,12 @@ def daily_gmv(stats: DataFrame) -> DataFrame:
 def gmv_for_date(stats: DataFrame, date: int = 0, as_of: dt.date | None = None) -> DataFrame:
     """One row: the chosen day and its GMV, 0.00 when it has none.
 
-    ``date`` is ``yyyyMMdd``; 0 means the day of ``as_of`` (today by default).
+    ``date`` is ``yyyyMMdd``; 0 means the day of ``as_of`` (by default today
+    on the shop clock).
     """
     if not date:
-        day = as_of or dt.date.today()
+        shop = dt.timezone(dt.timedelta(milliseconds=offset_millis(SHOP_OFFSET)))
+        day = as_of or dt.datetime.now(shop).date()
         date = day.year * 10000 + day.month * 100 + day.day
     picked = stats.filter(_stt_day(F.col("stt")) == F.lit(date))
     return picked.agg(F.lit(date).cast("int").alias("dt"),

@@ -17,6 +17,13 @@ def changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cdc.parse_changes(raw)
 
 
+def table_changes(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """Parsed change records of one table, copies included. Other tables'
+    records are dropped before any parse or shuffle."""
+    name = F.split_part(F.col("topic"), F.lit("."), F.lit(3))
+    return cdc.parse_changes(read_table(spark, tables_dir, "db_changes").filter(name == table))
+
+
 def rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "route_rules")
 

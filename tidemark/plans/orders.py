@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.clock import SHOP_OFFSET, millis_to_text
 from tidemark.operators import cdc, dims, orders
-from tidemark.plans.db import changes
+from tidemark.plans.db import table_changes
 from tidemark.sinks.staging import stage
 from tidemark.sources.tables import read_table
 
@@ -23,7 +23,7 @@ def read_dims(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 
 def _inserted(spark: SparkSession, tables_dir: str, table: str, fields: dict) -> DataFrame:
-    return cdc.with_create_ts(cdc.inserted_rows(changes(spark, tables_dir), table, fields))
+    return cdc.with_create_ts(cdc.inserted_rows(table_changes(spark, tables_dir, table), table, fields))
 
 
 def order_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import cdc, dims, gmv, logs, products, provinces
 from tidemark.operators.orders import ORDER_WIDE_COLUMNS
-from tidemark.plans.db import changes
+from tidemark.plans.db import table_changes
 from tidemark.plans.orders import (order_wide_frame, payment_wide_frame, read_dims,
                                    staged_order_wide)
 from tidemark.session import scratch_dir
@@ -27,7 +27,7 @@ def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _inserted(spark: SparkSession, tables_dir: str, table: str, fields: dict) -> DataFrame:
-    return cdc.inserted_rows(changes(spark, tables_dir), table, fields)
+    return cdc.inserted_rows(table_changes(spark, tables_dir, table), table, fields)
 
 
 def product_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
