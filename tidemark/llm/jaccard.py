@@ -38,7 +38,7 @@ THRESHOLD = (3, 4)
 # Widespread shingles kept for the order; they only steer speed, not results.
 MAX_WIDESPREAD = 1 << 17
 # Rounds with one query per list, before every query left is asked at once.
-SINGLE_QUERY_ROUNDS = 4
+SINGLE_QUERY_ROUNDS = 2
 MAX_FILTER_BITS = 1 << 27
 
 
