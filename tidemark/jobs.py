@@ -14,15 +14,14 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import cdc, logs, products, visits
+from tidemark.operators import cdc, logs, visits
+from tidemark.plans import days as day_plans
 from tidemark.plans import db as db_plans
 from tidemark.plans import logs as log_plans
 from tidemark.plans import orders as order_plans
-from tidemark.plans import stats as stat_plans
 from tidemark.session import build_session
 from tidemark.sinks.dims import ensure_dim_tables
 from tidemark.sinks.staging import stage
-from tidemark.sinks.stats import write_stats
 
 
 def write_topic(df: DataFrame, path: str) -> None:
@@ -47,7 +46,7 @@ def run_log_job(spark: SparkSession, tables: str, out: str) -> None:
 
 
 def run_visit_jobs(spark: SparkSession, tables: str, out: str) -> None:
-    """First visits, bounces (whole events) and visitor statistics by day."""
+    """First visits and bounces, as whole events."""
     _, pages = logs.split_logs(log_plans._events(spark, tables))
     pages = stage(pages.drop("displays"), "pages", ("mid", "slice"))
     carry = visits.VISIT_COLUMNS + ("line", "claim_dropped")
@@ -55,19 +54,20 @@ def run_visit_jobs(spark: SparkSession, tables: str, out: str) -> None:
     bounced = visits.bounces(pages)
     write_topic(logs.event_messages(first), f"{out}/dwm_unique_visit")
     write_topic(logs.event_messages(bounced), f"{out}/dwm_user_jump_detail")
-    stats = visits.visitor_stats(visits.visitor_measures(pages, first, bounced))
-    write_stats(stats, f"{out}/visitor_stats", tuple(stats.columns), mode="overwrite")
 
 
 def run_db_job(spark: SparkSession, tables: str, out: str) -> None:
-    """Routed fact topics (one folder per topic) and the user dimension."""
+    """The raw change topic, routed fact topics (one folder per topic) and every
+    dimension store."""
+    captured = db_plans.ods_capture_changes(spark, tables)
+    write_topic(captured.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("value")),
+                f"{out}/ods_base_db")
     routed = db_plans._routed(spark, tables)
     (cdc.routed_messages(routed).select("topic", "value").write.mode("overwrite")
      .partitionBy("topic").text(f"{out}/topics"))
     ensure_dim_tables(spark, db_plans.dim_table_specs(db_plans.rules(spark, tables)),
                       location=f"{out}/dims")
-    db_plans.dim_upsert(spark, tables).write.mode("overwrite").parquet(
-        f"{out}/dims_current/dim_user_info")
+    db_plans.update_dim_stores(spark, tables, f"{out}/dims_current")
 
 
 def run_order_jobs(spark: SparkSession, tables: str, out: str) -> None:
@@ -81,11 +81,10 @@ def run_order_jobs(spark: SparkSession, tables: str, out: str) -> None:
 
 
 def run_stats_jobs(spark: SparkSession, tables: str, out: str) -> None:
-    """Product and province statistics tables."""
-    write_stats(stat_plans.product_stats_job(spark, tables), f"{out}/product_stats",
-                products.STATS_COLUMNS, mode="overwrite")
-    prov = stat_plans.province_stats_job(spark, tables)
-    write_stats(prov, f"{out}/province_stats", tuple(prov.columns), mode="overwrite")
+    """Visitor, product and province statistics by day, and each day's totals."""
+    stats = {name: job(spark, tables) for name, job in day_plans.STATS.items()}
+    totals = day_plans.day_totals(day_plans.add_days(stats, out))
+    totals.write.mode("overwrite").parquet(f"{out}/day_totals")
 
 
 JOBS = {"log": run_log_job, "visits": run_visit_jobs, "db": run_db_job,

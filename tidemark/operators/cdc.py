@@ -122,6 +122,42 @@ def inserted_rows(changes: DataFrame, table: str, fields: dict[str, str],
             .filter(F.col("_rank") == 1).drop("_rank"))
 
 
+def current_rows(changes: DataFrame) -> DataFrame:
+    """Source rows as they stand after all inserts, updates and deletes:
+    ``(table_name, id, data)``, one row per table and id that is left.
+
+    Changes apply by the record's ``source.ts_ms`` (missing first), then by
+    ``seq``. An insert sets the whole row, an update its own fields, a delete
+    removes the row. Changes without a whole-number id are left out; copies of
+    a change alter nothing.
+
+    Only the latest value of each field can survive, and only if no later
+    insert or delete reset the row. Both are maxima, so a row that changes very
+    often is combined before the shuffle.
+    """
+    at = F.struct(F.try_variant_get("_v", "$.source.ts_ms", "bigint").alias("ts"), "seq")
+    timed = normalize_changes(changes.filter(F.col("type").isin("insert", "update", "delete"))
+                              .withColumn("_at", at))
+    deleted = F.col("type") == "delete"
+    key = F.when(deleted, F.col("before")["id"]).otherwise(F.col("after")["id"])
+    fields = F.when(deleted, F.array().cast("array<struct<key:string,value:string>>")).otherwise(F.map_entries("after"))
+    # A nameless field marks a reset of the whole row.
+    reset = F.when(F.col("type") != "update", F.expr("array(named_struct('key', string(null), 'value', string(null)))"))
+    cells = (timed.filter(key.rlike("^-?[0-9]+$"))
+             .select("table_name", key.try_cast("bigint").alias("id"), "_at",
+                     F.explode(F.concat(fields, F.coalesce(reset, F.array()))).alias("f"))
+             .filter(F.col("id").isNotNull()))
+    latest = (cells.groupBy("table_name", "id", F.col("f.key").alias("key"))
+              .agg(F.max(F.struct("_at", F.col("f.value").alias("value"))).alias("cell")))
+    rows = latest.groupBy("table_name", "id").agg(
+        F.max(F.when(F.col("key").isNull(), F.col("cell._at"))).alias("_reset"),
+        F.collect_list(F.when(F.col("key").isNotNull(), F.struct("key", "cell"))).alias("_cells"))
+    kept = F.filter("_cells", lambda c: F.col("_reset").isNull() | (c["cell"]["_at"] >= F.col("_reset")))
+    return (rows.withColumn("_kept", kept).filter(F.size("_kept") > 0)
+            .select("table_name", "id", F.map_from_entries(F.transform(
+                "_kept", lambda c: F.struct(c["key"], c["cell"]["value"]))).alias("data")))
+
+
 MONEY = "decimal(16,2)"
 
 ORDER_FIELDS = {

@@ -103,3 +103,31 @@ def payment_wide(payments: DataFrame, order_wide: DataFrame,
     cols = [own[c].alias(c) if c in own else F.col(f"w.{c}").alias(c)
             for c in PAYMENT_WIDE_COLUMNS]
     return p.join(w, cond, "inner").select(*cols, F.col("p.create_ts").alias("payment_ts"))
+
+
+def unpaired_facts(orders: DataFrame, lines: DataFrame, payments: DataFrame,
+                   lower_ms: int = LINE_LOWER_MS, upper_ms: int = LINE_UPPER_MS,
+                   payment_upper_ms: int = PAYMENT_UPPER_MS) -> DataFrame:
+    """Lines and payments that the wide joins leave out, with the first reason
+    that applies: ``bad_time``, ``no_order``, ``out_of_range`` or, for payments,
+    ``no_lines``.
+
+    ``orders`` hold an id once. All joins are on the order id.
+    """
+    known = (orders.filter(F.col("create_ts").isNotNull())
+             .select(F.col("id").alias("order_id"), F.col("create_ts").alias("_ordered")))
+    paired = (order_line_join(orders, lines, lower_ms, upper_ms).select("order_id").distinct()
+              .withColumn("_lines", F.lit(True)))
+
+    def reason(lower: int, upper: int) -> F.Column:
+        since = F.col("create_ts") - F.col("_ordered")
+        return (F.when(F.col("create_ts").isNull(), "bad_time").when(F.col("_ordered").isNull(), "no_order")
+                .when(~since.between(lower, upper), "out_of_range"))
+
+    left = (lines.join(known, "order_id", "left")
+            .select(F.lit("line").alias("fact"), "id", "order_id", reason(lower_ms, upper_ms).alias("reason")))
+    unpaid = (payments.join(known, "order_id", "left").join(paired, "order_id", "left")
+              .select(F.lit("payment").alias("fact"), "id", "order_id",
+                      F.coalesce(reason(0, payment_upper_ms),
+                                 F.when(F.col("_lines").isNull(), "no_lines")).alias("reason")))
+    return left.unionByName(unpaid).filter(F.col("reason").isNotNull())

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import cdc
 from tidemark.operators.dims import dim_upsert as upsert
-from tidemark.sources.tables import DIM_COLUMNS, read_table
+from tidemark.session import path_exists, scratch_dir
+from tidemark.sinks.dims import DimStore
+from tidemark.sinks.staging import stage
+from tidemark.sources.tables import DIM_COLUMNS, read_table, table_path
 
 
 def changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,3 +114,58 @@ def dim_upsert(spark: SparkSession, tables_dir: str, table: str = "dim_user_info
         (F.col("sink_type") == "hbase") & (F.col("sink_table") == table))
     current = read_table(spark, tables_dir, table)
     return upsert(current, routed, DIM_COLUMNS[table])
+
+
+def shop_tables_now(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shop's source tables as they stand at the end of the change feed."""
+    feed = cdc.parse_changes(read_table(spark, tables_dir, "db_changes"))
+    return cdc.current_rows(feed.filter(F.col("database") == cdc.SHOP_DATABASE))
+
+
+def _given_dim(spark: SparkSession, tables_dir: str, table: str, columns: list[str]) -> DataFrame:
+    """The dimension table as delivered, or an empty one, with all ``columns``."""
+    if path_exists(spark, table_path(tables_dir, table)):
+        given = (read_table(spark, tables_dir, table) if table in DIM_COLUMNS
+                 else spark.read.parquet(table_path(tables_dir, table)))
+    else:
+        given = spark.createDataFrame([], "id string")
+    extra = [c for c in columns if c not in given.columns]
+    return given.select("*", *[F.lit(None).cast("string").alias(c) for c in extra])
+
+
+def update_dim_stores(spark: SparkSession, tables_dir: str, root: str) -> dict[str, DataFrame]:
+    """Bring every dimension store named by the current rules up to date and
+    return them by name.
+
+    Each store is a versioned table under ``root``; its version is the last
+    change it holds. Only later changes are applied, so a repeated run changes
+    nothing and a stopped one is taken up where it ended. The loop is over the
+    rules' few tables.
+    """
+    columns: dict[str, list[str]] = {}
+    live = cdc.current_rules(rules(spark, tables_dir)).filter(F.col("sink_type") == "hbase")
+    for rule in live.select("sink_table", "sink_columns").orderBy("rule_seq").collect():
+        known = columns.setdefault(rule.sink_table, ["id"])
+        known += [c for c in (rule.sink_columns or "").split(",") if c and c not in known]
+    routed = stage(cdc.routed_rows(_routed(spark, tables_dir).filter(F.col("sink_type") == "hbase")), "dim-changes")
+    last = routed.agg(F.max("seq")).first()[0]
+    stores = {}
+    for table, wanted in columns.items():
+        store = DimStore(spark, f"{root}/{table}", _given_dim(spark, tables_dir, table, wanted))
+        done = max(store.published(), default=-1)
+        if not store.published() or (last is not None and last > done):
+            new = routed.filter((F.col("sink_table") == table) & (F.col("seq") > done))
+            store.publish(upsert(store.current(), new, tuple(store.initial.columns)), -1 if last is None else last)
+        stores[table] = store.current()
+    return stores
+
+
+def dim_stores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every dimension store after the change feed, one row per store and id
+    with the columns that have a value."""
+    out = spark.createDataFrame([], "dim_table string, id string, data map<string,string>")
+    for name, store in update_dim_stores(spark, tables_dir, scratch_dir(spark, "dim-stores")).items():
+        cells = [x for c in store.columns if c != "id" for x in (F.lit(c), F.col(f"`{c}`"))]
+        data = F.map_filter(F.create_map(*cells), lambda _, v: v.isNotNull())
+        out = out.unionByName(store.select(F.lit(name).alias("dim_table"), "id", data.alias("data")))
+    return out

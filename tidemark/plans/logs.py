@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.clock import SHOP_OFFSET, millis_to_text
 from tidemark.operators import logs, visits
+from tidemark.operators.searches import search_phrases
+from tidemark.session import scratch_dir
+from tidemark.sinks.archive import read_archive, write_archive
 from tidemark.sinks.staging import stage
 from tidemark.sources.tables import read_table
 
@@ -132,9 +135,17 @@ def daily_devices_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def log_archive_by_day(spark: SparkSession, tables_dir: str,
                        offset: str = SHOP_OFFSET) -> DataFrame:
-    """Per arrival day on the shop clock: how many messages arrived and their
-    total length in characters, every line counted as received."""
-    return archive_summary(archive_rows(_raw(spark, tables_dir), offset))
+    """Land the raw log in a text folder per arrival day on the shop clock, and
+    report how many messages each holds and their total length in characters."""
+    path = scratch_dir(spark, "log-archive")
+    write_archive(archive_rows(_raw(spark, tables_dir), offset), path)
+    return archive_summary(read_archive(spark, path))
+
+
+def search_phrases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What shoppers search for, per phrase and business day."""
+    _, pages = logs.split_logs(logs.parse_logs(_raw(spark, tables_dir)))
+    return search_phrases(pages)
 
 
 def archive_rows(raw: DataFrame, offset: str = SHOP_OFFSET) -> DataFrame:

@@ -108,3 +108,9 @@ def staged_order_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The order-wide lines written once to the work folder, for jobs that
     read them several times."""
     return stage(order_wide_frame(spark, tables_dir), "order_wide")
+
+
+def unpaired_facts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines and payments missing from the sales figures, and why."""
+    return orders.unpaired_facts(order_rows(spark, tables_dir), line_rows(spark, tables_dir),
+                                 payment_rows(spark, tables_dir))
