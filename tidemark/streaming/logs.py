@@ -5,15 +5,21 @@ and windowed visitor statistics.
 Each job runs over a file stream of the app log table (or any folder or Kafka
 topic with the same columns) and keeps its state in its checkpoint, so a
 restart resumes without lost or repeated rows. Keyed state is held per device
-or per (device, day); a busy device only costs its share of each
-micro-batch.
+or per (device, day).
+
+Skew: one device can send a large share of a micro-batch. Before a device's
+rows meet in one task, each task reduces its own rows to those that the keyed
+state needs. Rows that are decided by then are spread over all tasks.
 """
 
 from __future__ import annotations
 
 import sys
+from itertools import pairwise
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +45,13 @@ BOUNCE_DELAY = "12 seconds"
 VISIT_DELAY = "24 hours"
 VISIT_STATE_TTL_MS = 24 * 3600 * 1000
 
+# Devices (or device days) whose first row a task holds back while it reads on.
+HELD_ROWS = 10_000
+# Groups over which rows are spread that only pass by the keyed state.
+PASSING_GROUPS = 256
+# Event time of one device that is searched for bounces in one piece.
+BOUNCE_SLICE_MS = 600_000
+
 EVENT_SCHEMA = StructType([
     StructField("seq", LongType()), StructField("line", StringType()),
     StructField("mid", StringType()), StructField("ts", LongType()),
@@ -71,14 +84,37 @@ def read_log_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_output(spark, run)
 
 
+def _drop_later_claims(batches):
+    """Per task: mark the claims that follow another one of the same device."""
+    held = None
+    for rows in batches:
+        rows = pd.concat([held, rows], ignore_index=True).sort_values("seq", kind="stable")
+        rows["claim_dropped"] = rows.duplicated("mid")
+        yield rows[rows["claim_dropped"]][_EVENT_COLUMNS]
+        held = rows[~rows["claim_dropped"]]
+        if len(held) >= HELD_ROWS:
+            yield held[_EVENT_COLUMNS]
+            held = None
+    if held is not None:
+        yield held[_EVENT_COLUMNS]
+
+
+def _by_device(rows: DataFrame, decided: str):
+    """Group undecided rows by device, and spread the decided ones, whose
+    device is null in the key."""
+    part = F.pmod(F.xxhash64("seq"), F.lit(PASSING_GROUPS))
+    return (rows.withColumn("_device", F.when(~F.col(decided), F.col("mid")))
+            .withColumn("_part", F.when(F.col(decided), part)).groupBy("_device", "_part"))
+
+
 def _first_claims(key, batches, state):
     """Per device: the first claim ever seen (smallest seq) keeps "1"."""
+    if key[0] is None:
+        for rows in batches:
+            yield rows.assign(is_new="0")[_EVENT_COLUMNS]
+        return
     rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    claimed = state.exists
-    keep = []
-    for _ in range(len(rows)):
-        keep.append(not claimed)
-        claimed = True
+    keep = [not state.exists] + [False] * (len(rows) - 1)
     if not state.exists:
         state.update((True,))
     rows["claim_dropped"] = [not k for k in keep]
@@ -99,7 +135,8 @@ def clean_event_stream(messages: DataFrame) -> DataFrame:
     claims = parsed.filter(F.col("is_new") == "1")
     others = parsed.filter(~F.col("is_new").eqNullSafe("1")).withColumn(
         "claim_dropped", F.lit(False))
-    repaired = claims.groupBy("mid").applyInPandasWithState(
+    marked = claims.withColumn("claim_dropped", F.lit(False)).mapInPandas(_drop_later_claims, EVENT_SCHEMA)
+    repaired = _by_device(marked, "claim_dropped").applyInPandasWithState(
         _first_claims, EVENT_SCHEMA, StructType([StructField("claimed", BooleanType())]),
         "append", GroupStateTimeout.NoTimeout)
     return repaired.unionByName(others)
@@ -133,6 +170,24 @@ VISIT_SCHEMA = StructType([
 ])
 
 
+_ENTRY_SCHEMA = StructType([*VISIT_SCHEMA.fields, StructField("arrived_at", TimestampType())])
+
+
+def _first_entries(batches):
+    """Per task: the first-arriving entry page of each device and day, with
+    the latest arrival of them all."""
+    day, held = ["mid", "visit_date"], None
+    for rows in batches:
+        rows = pd.concat([held, rows], ignore_index=True).sort_values("seq", kind="stable")
+        rows["arrived_at"] = rows.groupby(day)["arrived_at"].transform("max")
+        held = rows.drop_duplicates(day)
+        if len(held) >= HELD_ROWS:
+            yield held
+            held = None
+    if held is not None:
+        yield held
+
+
 def _first_visit(key, batches, state):
     """Per (device, day): emit the first-arriving entry page once. The state
     expires once arrivals pass 24 hours after its last write."""
@@ -152,9 +207,9 @@ def _first_visit(key, batches, state):
 def unique_visit_stream_frame(pages: DataFrame, offset: str = SHOP_OFFSET) -> DataFrame:
     entries = (pages.filter(logs.is_entry_page())
                .withColumn("visit_date", millis_to_date(F.col("ts"), offset))
+               .select(*_ENTRY_SCHEMA.names).mapInPandas(_first_entries, _ENTRY_SCHEMA)
                .withColumn("arrived_ms", F.unix_millis("arrived_at"))
-               .withWatermark("arrived_at", VISIT_DELAY)
-               .select(*[f.name for f in VISIT_SCHEMA.fields], "arrived_ms", "arrived_at"))
+               .withWatermark("arrived_at", VISIT_DELAY))
     return entries.groupBy("mid", "visit_date").applyInPandasWithState(
         _first_visit, VISIT_SCHEMA, StructType([StructField("last_arrival", LongType())]),
         "append", GroupStateTimeout.EventTimeTimeout)
@@ -177,12 +232,42 @@ BOUNCE_SCHEMA = StructType([
 _PENDING = StructType([StructField(f.name, f.dataType) for f in BOUNCE_SCHEMA.fields])
 
 
+_SLICE_SCHEMA = StructType([
+    *BOUNCE_SCHEMA.fields, StructField("last_page_id", StringType()),
+    StructField("bounced", BooleanType()), StructField("is_last", BooleanType()),
+    StructField("newest", TimestampType()),
+])
+
+
+def _slice_bounces(within_ms: int):
+    def find(rows: pa.Table) -> pa.Table:
+        """Per device and slice: the bounces that a later page of the slice
+        decides, and the first and last page, which other slices need."""
+        ts, seq = rows["ts"].to_pylist(), rows["seq"].to_pylist()
+        entry = [not page for page in rows["last_page_id"].to_pylist()]
+        order = sorted(range(len(ts)), key=lambda i: (ts[i], seq[i]))
+        bounced = [i for i, after in pairwise(order)
+                   if entry[i] and (entry[after] or ts[after] - ts[i] >= within_ms)]
+        kept = bounced + order[:-1][:1] + order[-1:]
+        added = {"bounced": pa.array([n < len(bounced) for n in range(len(kept))]),
+                 "is_last": pa.array([n == len(kept) - 1 for n in range(len(kept))]),
+                 "newest": pa.repeat(pc.max(rows["event_time"]), len(kept))}
+        found = rows.take(kept)
+        return pa.table({c: added[c] if c in added else found[c] for c in _SLICE_SCHEMA.names})
+
+    return find
+
+
 def _bounce_detector(within_ms: int):
     cols = [f.name for f in BOUNCE_SCHEMA.fields]
 
     def detect(key, batches, state):
         """Per device: hold the latest entry page until the next page or
-        the timeout decides it."""
+        the timeout decides it. Only a slice's last page can be undecided."""
+        if key[0] is None:
+            for rows in batches:
+                yield rows[cols]
+            return
         pending = state.get if state.exists else None
         if state.hasTimedOut:
             state.remove()
@@ -198,7 +283,7 @@ def _bounce_detector(within_ms: int):
                 if entry or row.ts - pending[2] >= within_ms:
                     out.append(pending)
                 pending = None
-            if entry:
+            if entry and row.is_last:
                 pending = tuple(getattr(row, c) for c in cols)
         if pending is not None:
             state.update(pending)
@@ -214,10 +299,10 @@ def _bounce_detector(within_ms: int):
 
 def user_jump_stream_frame(pages: DataFrame, within_ms: int = visits.BOUNCE_WITHIN_MS,
                            delay: str = EVENT_DELAY) -> DataFrame:
-    timed = (pages.withWatermark("event_time", delay)
-             .select("seq", "mid", "ts", "vc", "ch", "ar", "is_new", "last_page_id",
-                     "event_time"))
-    return timed.groupBy("mid").applyInPandasWithState(
+    sliced = logs.with_slice(pages.select(*BOUNCE_SCHEMA.names, "last_page_id"), BOUNCE_SLICE_MS)
+    ends = (sliced.groupBy("mid", "slice").applyInArrow(_slice_bounces(within_ms), _SLICE_SCHEMA)
+            .withWatermark("newest", delay))
+    return _by_device(ends, "bounced").applyInPandasWithState(
         _bounce_detector(within_ms), BOUNCE_SCHEMA, _PENDING, "append",
         GroupStateTimeout.EventTimeTimeout)
 
