@@ -54,6 +54,15 @@ def test_languages_of_held_out_and_odd_texts(spark):
         language.learn(known.limit(0), "text", "lang", pieces)
 
 
+def test_rare_language_is_learned_from_a_large_table(spark):
+    texts = [f"the house number {i} is over there" for i in range(3000)] + ["das Haus ist dort", "noch ein Haus"]
+    known = table(spark, texts, lang=["en"] * 3000 + ["de"] * 2)
+    model = language.learn(known, "text", "lang", [bytes([b]) for b in range(256)], max_texts=30)
+    assert model.languages == ["de", "en"] and (np.ptp(model.probability[:-1], axis=0) > 0.01).all()
+    found = language.identify(table(spark, ["das ist ein Haus"]), "text", model).first()
+    assert found["lang_pred"] == "de"
+
+
 def test_subsequence_kernel_tolerates_gaps():
     plain, gapped, doubled, other = toxicity.subsequence_vectors([b"grumpf", b"gr-umpf", b"grummpf", b"flower"])
     assert plain @ plain == pytest.approx(1, abs=0.01)

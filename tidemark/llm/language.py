@@ -166,17 +166,19 @@ def learn(labelled: DataFrame, text: str, lang: str, pieces: list[bytes], *, max
           rounds: int = 3, smoothing: float = 0.01) -> Model:
     """Learn piece probabilities from texts with a known language.
 
-    At most about ``max_texts`` texts, drawn by a hash of the text, are used.
+    At most about ``max_texts`` texts of each language are used, drawn by a hash
+    of the whole row, so that a rare language is learned from any table.
     Only piece counts per language reach the driver. Rows whose text or
     language is null are not used; without any row there is no model.
     """
-    usable = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null")
+    usable = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text"),
+                             F.pmod(F.xxhash64(*[f"`{c}`" for c in labelled.columns]), F.lit(10**12)).alias("draw")
+                             ).where("lang is not null and text is not null")
     by_lang = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     if not by_lang:
         raise ValueError("there is no text with a known language to learn from")
-    part = min(1.0, max_texts / sum(by_lang.values()))
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(part * 1_000_000)
-    sample = stage(usable.where(drawn), "language-sample")
+    below = F.create_map(*[F.lit(x) for name, n in by_lang.items() for x in (name, min(1.0, max_texts / n) * 1e12)])
+    sample = stage(usable.where(F.col("draw") < below[F.col("lang")]).drop("draw"), "language-sample")
     languages = sorted(by_lang)
     model = Model.start(languages, np.array([by_lang[n] for n in languages], float) / sum(by_lang.values()), pieces)
     for _ in range(rounds):
