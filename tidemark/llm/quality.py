@@ -3,14 +3,16 @@
 Each rule compares one measure of a text with a cutoff. Cutoffs are chosen on
 labelled texts, separately per stratum: a cutoff is certified only if, by the
 exact (Clopper-Pearson) binomial bound, it rejects at most a given share of
-the good texts there. The bounds of all cutoffs tried hold together with the
-chosen confidence (Bonferroni correction).
+the good texts there. A rule's cutoffs are tried from mild to strict up to the
+first that fails, which needs no correction; the bounds of all rules and strata
+hold together with the chosen confidence (Bonferroni correction).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 from math import lgamma
 
 import numpy as np
@@ -158,21 +160,24 @@ def certified_cutoffs(good: DataFrame, rules: list[Rule], stratum: str, max_loss
     stratum's good texts, with ``confidence`` that this holds in all strata.
     Only counts per stratum, rule and cutoff reach the driver; the number of
     strata must be moderate, such as languages.
+
+    A stratum with few labels has no cutoffs, even if they reject none of its
+    texts: with four strata, four rules, a loss of 2 % and a confidence of 95 %
+    it needs 1,151 good texts.
     """
     spark = good.sparkSession
     counts = good.groupBy(F.col(stratum).alias("stratum")).agg(
         F.count(F.lit(1)).alias("good"),
         *[F.count(F.when(r.measure > c, 1)).alias(f"{r.name}_{i}")
           for r in rules for i, c in enumerate(r.cutoffs)]).collect()
-    tests = max(len(counts), 1) * sum(len(r.cutoffs) for r in rules)
+    tests = max(len(counts), 1) * len(rules)
     rows = []
     for row in counts:
         chosen = []
         for r in rules:
-            holds = [c for i, c in enumerate(r.cutoffs)
-                     if upper_bound(row[f"{r.name}_{i}"], row["good"], (1 - confidence) / tests)
-                     <= max_loss / len(rules)]
-            chosen.append(min(holds) if holds else None)
+            holds = takewhile(lambda i: upper_bound(row[f"{r.name}_{i}"], row["good"], (1 - confidence) / tests)
+                              <= max_loss / len(rules), range(len(r.cutoffs)))
+            chosen.append(min((r.cutoffs[i] for i in holds), default=None))
         rows.append((row["stratum"], *chosen))
     kind = good.schema[stratum].dataType.simpleString()
     return spark.createDataFrame(rows, f"stratum {kind}, " + ", ".join(f"cut_{r.name} double" for r in rules))
