@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (decontamination, jaccard, language, mixing, quality, secrets, sharding, token_counts,
-                          toxicity, warc)
+from tidemark.llm import (byte_pieces, decontamination, jaccard, language, mixing, quality, secrets, sharding,
+                          token_counts, toxicity, warc, whitening)
 from tidemark.session import scratch_dir
 from tidemark.sinks.staging import stage
 
@@ -133,3 +133,33 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     merges = token_counts.Merges(tokenizer_file("byte_bpe_50k.json"))
     return token_counts.count_tokens(docs, "text", merges).select(
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main components of every usable embedding, one row each.
+
+    ``deviation`` is null where it doesn't fit a long.
+    """
+    vectors = read(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit(vectors, "embedding")
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    error = whitening.identity_error(vectors, "embedding", model)
+    explained = F.array(*[F.lit(float(e)) for e in model.explained])
+    return (whitening.whiten(vectors, "embedding", model)
+            .select("vec_id", F.expr("try_cast(deviation as long)").alias("deviation"), F.posexplode("whitened"))
+            .select("vec_id", (F.col("pos") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+                    "deviation", F.col("col").alias("whitened"), explained[F.col("pos")].alias("explained"),
+                    F.lit(error).alias("identity_error")))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the bytes they decode to."""
+    ranks = byte_pieces.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    ids = byte_pieces.encode(read(spark, tables_dir, "documents").select("doc_id", "text"), "text", ranks)
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    digests = ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                         F.sha2(listed, 256).alias("ids_sha256"), "ids")
+    return byte_pieces.decode(digests, "ids", ranks).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))

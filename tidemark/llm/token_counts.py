@@ -25,7 +25,7 @@ REMEMBERED = 1 << 20
 NO_RANK = np.iinfo(np.int64).max
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The letter that stands for each byte in byte-level vocabularies.
 
     Printable bytes stand for themselves, the others for the letters from
@@ -51,7 +51,7 @@ class Merges:
         order = np.argsort(keys)
         self.keys, self.ranks = keys[order], order.astype(np.int64)
         self.made = np.array([vocab[a + b] for a, b in pairs], np.int64)
-        self.bytes = np.array([vocab[c] for c in _byte_letters()], np.int64)
+        self.bytes = np.array([vocab[c] for c in byte_letters()], np.int64)
         self.special = [t["content"] for t in spec["added_tokens"]]
 
     def count(self, pre_tokens: list[bytes]) -> np.ndarray:
