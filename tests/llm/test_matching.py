@@ -76,13 +76,25 @@ def test_near_duplicates_without_rows_or_ids(spark):
 
 def test_occurrence_search_equals_counting():
     rng = np.random.default_rng(1)
-    for _ in range(200):
-        lists = [np.flatnonzero(rng.random(40) < rng.random()) for _ in range(rng.integers(1, 30))]
+    for size in (12, 90) * 100:
+        lists = [np.flatnonzero(rng.random(size) < rng.random()) for _ in range(rng.integers(1, 30))]
         lists = [x for x in lists if len(x)]
-        needed = rng.integers(1, 12, 40)
+        needed = rng.integers(rng.integers(1, 8), 16, size)
+        weights = rng.integers(1, 4, len(lists))
         if lists:
-            counts = np.bincount(np.concatenate(lists), minlength=40)
-            assert sorted(jaccard.t_occurrence(lists, needed)) == np.flatnonzero(counts >= needed).tolist()
+            totals = np.bincount(np.concatenate(lists), np.repeat(weights, [len(x) for x in lists]), size)
+            found = jaccard.t_occurrence(lists, weights, [needed[x] for x in lists])
+            assert sorted(found) == np.flatnonzero((totals > 0) & (totals >= needed)).tolist()
+
+
+def test_long_lists_are_searched_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "PART_ROWS", 3)
+    rng = random.Random(9)
+    base = words(rng, 90)
+    texts = [" ".join([*base[:i], f"edit{i}", *base[i + 1:]]) for i in range(0, 90, 2)] + copies(rng)
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"])
+           for r in jaccard.near_duplicates(table(spark, texts)).collect()}
+    assert got == brute_components(list(enumerate(texts)))
 
 
 def test_stored_documents_near_duplicates(spark):

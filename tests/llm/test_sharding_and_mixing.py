@@ -87,7 +87,9 @@ def test_copies_follow_rates(spark):
     for source in ("x", "y"):
         own = [r for r in rows if r["source"] == source]
         assert 3 * sum(r["copies"] for r in own) == pytest.approx(own[0]["target"], rel=0.05)
-    assert mixing.emit_copies(mixed).count() == sum(r["copies"] for r in rows)
+    repeated = mixing.repeat_rows(df, rates, "source", ["doc_id"])
+    assert repeated.columns == df.columns
+    assert Counter(r["doc_id"] for r in repeated.collect()) == Counter(r["doc_id"] for r in rows for _ in range(r["copies"]))
 
 
 def test_whole_tables(spark):

@@ -6,12 +6,13 @@ documents form components.
 
 1. One pass hashes the shingles. Documents with equal sets become one class.
 2. Each class posts the first shingles of its set in an order shared by all
-   (rare shingles before widespread ones). A pair that reaches the threshold
-   must meet in one of these inverted lists.
-3. Lists with several classes are searched: a query class looks up which
-   members of its lists, if they share enough of the posted shingles, share
-   enough of all (T-occurrence search: short inverted lists are merged, long
-   ones only probed, as in DivideSkip).
+   (rare shingles before widespread ones). Two classes that reach the threshold
+   share a number of posted shingles that follows from their sizes. Shingles
+   posted by the same classes become one inverted list with a weight; near
+   copies have most of their shingles in few such lists.
+3. A query class searches its inverted lists for the classes that reach this
+   number (T-occurrence search by DivideSkip): short lists are merged, long ones
+   only probed. Whole sets are compared only for what the search returns.
 4. Queries go on until, in every list, all classes outside one component have
    been queried. Members of a component need no links among themselves, so a
    large group of near copies costs a few queries, not all its pairs, and no
@@ -24,13 +25,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import merge_labels
 from tidemark.llm.textblocks import ASCII_SPACE, blocks, find_words, hash_words, mix, windows
-from tidemark.sinks.staging import stage
+from tidemark.sinks.staging import stage, unstage
 
 WIDTH = 5
 # Similarity of at least 3/4, as a fraction so that the test is exact.
@@ -39,7 +39,12 @@ THRESHOLD = (3, 4)
 MAX_WIDESPREAD = 1 << 17
 # Rounds with one query per list, before every query left is asked at once.
 SINGLE_QUERY_ROUNDS = 2
-MAX_FILTER_BITS = 1 << 27
+# Classes that a task remembers, to pass on one copy of each, before it starts afresh.
+REMEMBERED = 1 << 17
+# Tasks over which the classes that post one widespread shingle are spread.
+SPREAD = 64
+# Longer inverted lists are searched in parts, each holding some of the classes.
+PART_ROWS = 1 << 15
 
 
 def shingle_sets(texts: pa.Array, width: int = WIDTH) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -121,36 +126,57 @@ def prefix_length(sizes: np.ndarray) -> np.ndarray:
     return np.where(sizes > 0, sizes - -(-sizes * num // den) + 1, 0)
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Set size and class of each text."""
-    for batch in batches:
-        for first, flat, sizes in shingle_sets(batch.column(1)):
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(first, len(sizes)), pa.array(sizes), set_classes(flat, sizes)],
-                names=["doc_id", "n_shingles", "cls"])
+def signatures(docs: DataFrame, text: str, *, size: str = "n_shingles", cls: str = "cls") -> DataFrame:
+    """Replace the text column by the number of shingles and the set's class.
+
+    Texts that are null or have no word have 0 shingles and a null class.
+    """
+    rest = [c for c in docs.columns if c not in (text, size, cls)]
+    narrow = docs.select(*[F.col(f"`{c}`") for c in rest], F.col(f"`{text}`").alias("__text"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, flat, sizes in shingle_sets(batch.column(len(rest))):
+                kept = [batch.column(c).slice(first, len(sizes)) for c in range(len(rest))]
+                yield pa.RecordBatch.from_arrays([*kept, pa.array(sizes), set_classes(flat, sizes)],
+                                                 names=[*rest, size, cls])
+
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in narrow.schema.fields[:-1]]
+    return narrow.mapInArrow(run, ", ".join([*fields, f"`{size}` long", f"`{cls}` long"]))
+
+
+class _Seen:
+    """Tells which classes a task meets for the first time.
+
+    It forgets them all when they become too many, so now and then one comes
+    again.
+    """
 
+    def __init__(self) -> None:
+        self.known: set[int] = set()
 
-def _new_classes(cls: pa.Array, seen: set[int]) -> np.ndarray:
-    """Places of the classes that this task has not met before."""
-    fresh = []
-    for i, c in enumerate(cls.to_pylist()):
-        if c is not None and c not in seen:
-            seen.add(c)
-            fresh.append(i)
-    return np.array(fresh, np.int64)
+    def new(self, cls: pa.Array) -> np.ndarray:
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        fresh = []
+        for i, c in enumerate(cls.to_pylist()):
+            if c is not None and c not in self.known:
+                self.known.add(c)
+                fresh.append(i)
+        return np.array(fresh, np.int64)
 
 
 def _postings(widespread: np.ndarray):
     """Arrow function: ``(token, cls)`` for the first shingles of each set.
 
-    A task posts a class once, so exact copies don't lengthen the lists.
+    Tokens of widespread shingles are negative.
     """
     top = np.uint64(1 << 63)
     maybe = np.zeros(1 << 20, bool)
     maybe[widespread >> np.uint64(41)] = True
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
+        seen = _Seen()
         for batch in batches:
             for _, flat, sizes in shingle_sets(batch.column(0)):
                 cls = set_classes(flat, sizes)
@@ -161,7 +187,7 @@ def _postings(widespread: np.ndarray):
                 flat[common] |= top
                 for i in np.unique(np.searchsorted(ends, common, "right")):
                     flat[starts[i]:ends[i]].sort()
-                fresh = _new_classes(cls, seen)
+                fresh = seen.new(cls)
                 wanted = prefix_length(sizes[fresh])
                 take = np.arange(int(wanted.sum())) + np.repeat(starts[fresh] - (np.cumsum(wanted) - wanted), wanted)
                 yield pa.RecordBatch.from_arrays(
@@ -171,99 +197,171 @@ def _postings(widespread: np.ndarray):
     return run
 
 
-def id_filter(ids: DataFrame, id_: str, bits: int) -> np.ndarray:
-    """A bit per possible value of an id modulo ``bits``, set where ids exist."""
-    place = F.pmod(F.col(id_), F.lit(bits))
-    words = (ids.select(F.floor(place / 64).alias("word"), (place % 64).cast("int").alias("bit"))
-             .groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toPandas())
-    out = np.zeros(bits // 64, np.int64)
-    out[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    return np.unpackbits(out.view(np.uint8), bitorder="little")
+def inverted_lists(texts: DataFrame) -> DataFrame:
+    """``(list, weight, cls)``: classes that post the same shingles.
 
+    A list stands for ``weight`` shingles, all posted by exactly its classes.
+    Shingles that only one class posts are left out.
+    """
+    # A widespread shingle may be posted by a large share of all classes.
+    part = F.when(F.col("token") < 0, F.pmod(F.col("cls"), F.lit(SPREAD))).otherwise(0)
+    token = Window.partitionBy("token", "__part")
+    posted = (texts.mapInArrow(_postings(widespread_shingles(texts, "text")), "token long, cls long")
+              .withColumn("__part", part)
+              .withColumns({"__first": F.min("cls").over(token), "__last": F.max("cls").over(token)}))
+    shared = stage(posted.where("__first < __last or token < 0").select("token", "cls").distinct(), "shingle-posted")
+    alike = (shared.groupBy("token")
+             .agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("cls")).alias("x"),
+                  F.bit_xor(F.xxhash64("cls", F.lit(1))).alias("y")).where("n > 1")
+             .groupBy("n", "x", "y").agg(F.min("token").alias("token"), F.count(F.lit(1)).alias("weight")))
+    lists = stage(shared.join(alike.select("token", "weight"), "token")
+                  .select(F.col("token").alias("list"), "weight", "cls"), "shingle-lists")
+    unstage(shared)
+    return lists
+
+
+def _least_shared(n: np.ndarray, m: int) -> np.ndarray:
+    """How many posted shingles similar sets of sizes ``n`` and ``m`` share.
 
-def _full_sets(wanted: np.ndarray):
-    """Arrow function: class and whole set of each text whose id may be wanted."""
-    packed = np.packbits(wanted)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flags = np.unpackbits(packed)
-        seen: set[int] = set()
-        for batch in batches:
-            batch = batch.filter(pc.is_valid(batch.column(0)))
-            batch = batch.filter(pa.array(flags[batch.column(0).to_numpy() % len(flags)].astype(bool)))
-            for _, flat, sizes in shingle_sets(batch.column(1)):
-                cls = set_classes(flat, sizes)
-                sets = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32)),
-                                                pa.array(flat.view(np.int64)))
-                fresh = pa.array(_new_classes(cls, seen))
-                yield pa.RecordBatch.from_arrays([cls.take(fresh), sets.take(fresh)], names=["cls", "shingles"])
-
-    return run
+    All common shingles up to the point where the first of the two postings
+    ends are posted for both; beyond it, that set has one less than
+    ``num/den`` of its size left.
+    """
+    num, den = THRESHOLD
+    needed = -(-(n + m) * num // (num + den))
+    return np.maximum(needed + (-np.maximum(n, m) * num // den) + 1, 1)
 
 
-def t_occurrence(lists: list[np.ndarray], needed: np.ndarray) -> np.ndarray:
-    """Records found in at least ``needed[record]`` of the sorted id ``lists``.
+def t_occurrence(lists: list[np.ndarray], weights: np.ndarray, needed: list[np.ndarray]) -> np.ndarray:
+    """Ids whose ``lists`` have a total weight of at least what the id needs.
 
-    DivideSkip: the longest lists are set aside. A record must occur in the
-    short lists at least ``needed`` minus that many times; only records that
-    do are then looked up in the long lists by binary search.
+    ``lists`` are sorted ids; ``needed`` gives each entry's threshold, which is
+    the same wherever an id occurs. DivideSkip: the longest lists are set aside.
+    An id must reach its threshold less their weight in the short lists; only ids
+    that do are then looked up in the long lists by binary search.
     """
-    least = int(needed.min())
-    lists = sorted(lists, key=len)
-    if len(lists) < least:
-        return np.zeros(0, np.int64)
-    longest = max(len(lists[-1]), 2)
-    aside = min(int(least / (0.02 * np.log2(longest) + 1)), least - 1)
-    short, long = lists[:len(lists) - aside], lists[len(lists) - aside:]
+    least = min(int(n.min()) for n in needed)
+    order = sorted(range(len(lists)), key=lambda i: len(lists[i]))
+    aside = 0
+    # Probing pays while a list is long; the weight set aside must stay below every threshold.
+    reserve = 0
+    while aside < len(order) - 1:
+        longest = order[-1 - aside]
+        if len(lists[longest]) < 16 or reserve + weights[longest] >= least:
+            break
+        reserve += int(weights[longest])
+        aside += 1
+    short, long = order[:len(order) - aside], order[len(order) - aside:]
+    flat = np.concatenate([lists[i] for i in short])
     # The lists are sorted runs, which a stable sort merges.
-    merged = np.sort(np.concatenate(short), kind="stable")
-    edge = np.flatnonzero(np.r_[True, merged[1:] != merged[:-1]])
-    ids, hits = merged[edge], np.diff(np.r_[edge, len(merged)])
-    for left, probed in zip(range(len(long), 0, -1), long, strict=True):
-        able = hits + left >= needed[ids]
-        ids, hits = ids[able], hits[able]
-        at = np.minimum(np.searchsorted(probed, ids), len(probed) - 1)
-        hits = hits + (probed[at] == ids)
-    return ids[hits >= needed[ids]]
-
-
-def similar(query: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
-    """Positions of the ``sets`` whose similarity to ``query`` suffices."""
-    num, den = THRESHOLD
-    sizes = np.array([len(s) for s in sets])
-    # Overlap >= num/den * union, with union = both sizes - overlap.
-    needed = -(-(sizes + len(query)) * num // (num + den))
-    able = np.flatnonzero(needed <= np.minimum(sizes, len(query)))
-    if not len(able):
-        return able
-    flat = np.concatenate([sets[i] for i in able])
-    owner = np.repeat(np.arange(len(able)), sizes[able])
-    at = np.minimum(np.searchsorted(query, flat), len(query) - 1)
-    shared = query[at] == flat
-    at, owner = at[shared], owner[shared]
-    order = np.argsort(at, kind="stable")
-    at, owner = at[order], owner[order]
-    lists = np.split(owner, np.flatnonzero(np.diff(at)) + 1) if len(at) else []
-    return able[t_occurrence(lists, needed[able])]
+    merge = np.argsort(flat, kind="stable")
+    flat = flat[merge]
+    edge = np.flatnonzero(np.r_[True, flat[1:] != flat[:-1]])
+    ids, wanted = flat[edge], np.concatenate([needed[i] for i in short])[merge[edge]]
+    found = np.add.reduceat(np.repeat(weights[short], [len(lists[i]) for i in short])[merge], edge)
+    for i in long:
+        able = found + reserve >= wanted
+        ids, wanted, found = ids[able], wanted[able], found[able]
+        at = np.minimum(np.searchsorted(lists[i], ids), len(lists[i]) - 1)
+        found = found + weights[i] * (lists[i][at] == ids)
+        reserve -= int(weights[i])
+    return ids[found >= wanted]
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Batches cut where the first ``keys`` columns change, so that no group of
+    rows is split, with the bounds of the groups."""
+    def starts(batch: pa.RecordBatch) -> np.ndarray:
+        new = np.zeros(len(batch), bool)
+        new[:1] = True
+        for k in range(keys):
+            column = batch.column(k).to_numpy()
+            new[1:] |= column[1:] != column[:-1]
+        return np.flatnonzero(new)
+
+    held = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        whole = batch if held is None else pa.concat_batches([held, batch])
+        at = starts(whole)
+        if at[-1]:
+            yield whole.slice(0, at[-1]), at
+        held = whole.slice(at[-1])
+    if held is not None:
+        yield held, np.array([0, len(held)])
 
 
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From ``(query, query_set, cls, cls_set)`` rows keep the similar pairs."""
-    def sets(column: pa.Array) -> list[np.ndarray]:
-        ends = column.offsets.to_numpy()
-        values = column.values.to_numpy()
-        return [values[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
+    """Candidates ``(query, part, cls)`` from each query's inverted lists.
 
+    Rows are ``query, part, n, comp, weight, members``, sorted by the first two.
+    """
+    num, den = THRESHOLD
+    for batch, bounds in _whole_groups(batches, 2):
+        query, part, size, comp, weight = [batch.column(c).to_numpy() for c in range(5)]
+        members = batch.column(5)
+        ends = members.offsets.to_numpy()
+        cls, n, of = [members.values.field(f).to_numpy() for f in range(3)]
+        hits, rows = [], []
+        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+            lists, needed, weights = [], [], []
+            for i in range(a, b):
+                here = slice(ends[i], ends[i + 1])
+                able = ((of[here] != comp[a]) & (np.minimum(n[here], size[a]) * den >= np.maximum(n[here], size[a]) * num))
+                if able.any():
+                    lists.append(cls[here][able])
+                    needed.append(_least_shared(n[here][able], size[a]))
+                    weights.append(weight[i])
+            if lists:
+                hits.append(t_occurrence(lists, np.array(weights), needed))
+                rows.append(np.full(len(hits[-1]), a))
+        if hits:
+            row = np.concatenate(rows)
+            yield pa.RecordBatch.from_arrays([pa.array(query[row]), pa.array(part[row]), pa.array(np.concatenate(hits))],
+                                             names=["query", "part", "cls"])
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links ``(a, b)`` between queries and their candidates, by whole sets.
+
+    Rows are ``query, part, lead, cls, text``, sorted by the first two and with
+    the query's own text first. Only that text's set is kept between blocks.
+    """
+    num, den = THRESHOLD
+    key, lead = None, np.zeros(0, np.uint64)
+    for batch in batches:
+        query, part, cls = [batch.column(c).to_numpy() for c in (0, 1, 3)]
+        own = batch.column(2).to_numpy(zero_copy_only=False)
+        for first, flat, sizes in shingle_sets(batch.column(4)):
+            ends = np.cumsum(sizes)
+            q, p = query[first:first + len(sizes)], part[first:first + len(sizes)]
+            edge = np.flatnonzero(np.r_[True, (q[1:] != q[:-1]) | (p[1:] != p[:-1])])
+            found = []
+            for a, b in zip(edge, np.r_[edge[1:], len(sizes)], strict=True):
+                if (q[a], p[a]) != key:
+                    key, lead = (q[a], p[a]), flat[ends[a] - sizes[a]:ends[a]].copy()
+                    a += 1
+                if a < b:
+                    begin = ends[a] - sizes[a]
+                    others = flat[begin:ends[b - 1]]
+                    at = np.minimum(np.searchsorted(lead, others), len(lead) - 1)
+                    shared = np.add.reduceat((lead[at] == others).astype(np.int64), ends[a:b] - sizes[a:b] - begin)
+                    found.append(a + np.flatnonzero(shared * den >= (sizes[a:b] + len(lead) - shared) * num))
+            rows = first + np.concatenate(found) if found else np.zeros(0, np.int64)
+            rows = rows[~own[rows]]
+            yield pa.RecordBatch.from_arrays([pa.array(query[rows]), pa.array(cls[rows])], names=["a", "b"])
+
+
+def _class_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A text of each class that the task meets."""
+    seen = _Seen()
     for batch in batches:
-        query = batch.column(0).to_numpy()
-        members, query_sets = sets(batch.column(3)), sets(batch.column(1))
-        order = np.argsort(query, kind="stable")
-        kept = []
-        for group in np.split(order, np.flatnonzero(np.diff(query[order])) + 1) if len(order) else []:
-            kept.append(group[similar(query_sets[group[0]], [members[i] for i in group])])
-        rows = np.concatenate(kept) if kept else np.zeros(0, np.int64)
-        cls = batch.column(2).to_numpy()
-        yield pa.RecordBatch.from_arrays([pa.array(query[rows]), pa.array(cls[rows])], names=["a", "b"])
+        for first, flat, sizes in shingle_sets(batch.column(0)):
+            cls = set_classes(flat, sizes)
+            fresh = pa.array(seen.new(cls))
+            yield pa.RecordBatch.from_arrays([cls.take(fresh), batch.column(0).slice(first, len(sizes)).take(fresh)],
+                                             names=["cls", "text"])
 
 
 def _next_queries(lists: DataFrame, labels: DataFrame, all_left: bool) -> DataFrame:
@@ -276,9 +374,9 @@ def _next_queries(lists: DataFrame, labels: DataFrame, all_left: bool) -> DataFr
     """
     named = (lists.join(labels, "cls", "left")
              .withColumn("comp", F.coalesce("comp", "cls"))
-             .repartition("token"))  # one shuffle for both windows over tokens
-    same = Window.partitionBy("token", "comp")
-    whole = Window.partitionBy("token")
+             .repartition("list"))  # one shuffle for both windows over lists
+    same = Window.partitionBy("list", "comp")
+    whole = Window.partitionBy("list")
     ranked = (named.withColumn("__members", F.count(F.lit(1)).over(same))
               .withColumn("__main", F.max(F.struct("__members", "comp")).over(whole)["comp"])
               .withColumn("__open", ~F.col("done") & ~F.col("asked") & (F.col("comp") != F.col("__main"))))
@@ -290,47 +388,50 @@ def _next_queries(lists: DataFrame, labels: DataFrame, all_left: bool) -> DataFr
     ask = opens > 0 if all_left else (opens > 0) & (2 * leads >= opens)
     return (ranked.withColumn("__first", first).withColumn("done", F.col("__first").isNull())
             .withColumn("ask", ask).withColumn("__left", F.max(~F.col("done")).over(lists_of)).where("__left")
-            .select("token", "cls", "n", "comp", "asked", "done", "ask"))
+            .select("list", "weight", "cls", "n", "comp", "asked", "done", "ask"))
 
 
-def _enough_shared(n: Column, m: Column, shared: Column) -> Column:
-    """Whether sets of sizes ``n`` and ``m`` can still be similar if ``shared``
-    of their posted shingles agree.
-
-    All common shingles up to the point where the first of the two postings
-    ends are posted for both; beyond it, that set has one less than
-    ``num/den`` of its size left.
-    """
-    num, den = THRESHOLD
-    needed = F.ceil((n + m) * num / F.lit(num + den))
-    return shared >= needed - F.ceil(F.greatest(n, m) * num / F.lit(den)) + 1
+def _links(asked: DataFrame, texts: DataFrame, parts: int) -> DataFrame:
+    """Search the inverted lists of every asked class for similar classes of
+    other components."""
+    index = (asked.withColumn("part", F.pmod(F.col("cls"), F.lit(parts))).groupBy("list", "part")
+             .agg(F.first("weight").alias("weight"), F.sort_array(F.collect_list(F.struct("cls", "n", "comp"))).alias("members")))
+    queries = asked.where("ask").select("list", F.col("cls").alias("query"), "n", "comp")
+    found = stage(index.join(queries, "list").select("query", "part", "n", "comp", "weight", "members")
+                  .repartition("query", "part").sortWithinPartitions("query", "part")
+                  .mapInArrow(_search, "query long, part long, cls long"), "shingle-candidates")
+    wanted = (found.select("query", "part", F.lit(False).alias("lead"), "cls")
+              .unionByName(found.select("query", "part", F.lit(True).alias("lead"), F.col("query").alias("cls")).distinct()))
+    return (wanted.join(texts, "cls").select("query", "part", "lead", "cls", "text").repartition("query", "part")
+            .sortWithinPartitions("query", "part", F.desc("lead")).mapInArrow(_compare, "a long, b long"))
 
 
-def _links(asked: DataFrame, holders: DataFrame, docs: DataFrame) -> DataFrame:
-    """Search every asked class among the other components in its lists.
+def linked_classes(docs: DataFrame, text: str, sizes: DataFrame) -> DataFrame:
+    """``(cls, comp)``: the component of each class that may have links.
 
-    Whole sets are made only for the classes that are left in some pair.
+    ``sizes`` has ``(cls, n)``, each class of ``docs`` once. Classes that are
+    missing from the result have no links.
     """
-    num, den = THRESHOLD
-    query = asked.where("ask").select("token", F.col("cls").alias("query"), F.col("n").alias("nq"),
-                                      F.col("comp").alias("cq"))
-    fits = F.least("n", "nq") * den >= F.greatest("n", "nq") * num
-    # Stored, so that Spark knows their size and sends few pairs to the sets, not the sets to them.
-    pairs = stage(asked.select("token", "cls", "n", "comp").join(query, "token")
-                  .where((F.col("comp") != F.col("cq")) & fits)
-                  .groupBy("query", "cls", "n", "nq").agg(F.count(F.lit(1)).alias("shared"))
-                  .where(_enough_shared(F.col("n"), F.col("nq"), F.col("shared")))
-                  .select("query", "cls"), "shingle-pairs")
-    met = pairs.select(F.explode(F.array("query", "cls")).alias("cls")).distinct()
-    ids = stage(holders.join(met, "cls").where("doc_id is not null").select("doc_id"), "shingle-ids")
-    # Some 128 bits per id keep the filter sharp; past its limit it only lets more texts through.
-    bits = min(max(1 << (128 * ids.count()).bit_length(), 1 << 16), MAX_FILTER_BITS)
-    sets = stage(docs.mapInArrow(_full_sets(id_filter(ids, "doc_id", bits)), "cls long, shingles array<long>"),
-                 "shingle-sets")
-    rows = (pairs.join(sets.select("cls", F.col("shingles").alias("cls_set")), "cls")
-            .join(sets.select(F.col("cls").alias("query"), F.col("shingles").alias("query_set")), "query")
-            .select("query", "query_set", "cls", "cls_set"))
-    return rows.mapInArrow(_search, "a long, b long")
+    texts = docs.select(F.col(f"`{text}`").alias("text"))
+    lists = inverted_lists(texts)
+    longest = lists.groupBy("list").count().agg(F.max("count")).first()[0] or 0
+    involved = stage(lists.select("cls").distinct().join(sizes, "cls"), "shingle-classes")
+    held = stage(texts.mapInArrow(_class_texts, "cls long, text string").join(involved.select("cls"), "cls", "left_semi")
+                 .dropDuplicates(["cls"]), "shingle-texts", bucket_by=("cls",))
+    turns = lists.join(involved, "cls").withColumns({"asked": F.lit(False), "done": F.lit(False)})
+    labels = involved.select("cls", F.col("cls").alias("comp"))
+    before = None
+    for turn in range(SINGLE_QUERY_ROUNDS + 1):
+        asked = stage(_next_queries(turns, labels, turn == SINGLE_QUERY_ROUNDS), "shingle-queries")
+        if before is not None:
+            unstage(before)
+        before = asked
+        if not asked.where("ask").head(1):
+            break
+        labels = merge_labels(labels, _links(asked, held, 1 + longest // PART_ROWS))
+        turns = asked.select("list", "weight", "cls", "n", "done", (F.col("asked") | F.col("ask")).alias("asked"))
+    unstage(lists, held)
+    return labels
 
 
 def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -340,35 +441,15 @@ def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     itself included. Texts that are null or have no word have no shingles,
     link with nothing and keep their own id. Repeated rows are equal sets and
     so share a component. Ids may be null; such a row takes its component's
-    smallest id, or null if there is none. A text that only rows without an id
-    hold links with equal texts alone.
+    smallest id, or null if there is none.
     """
     named = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    signed = stage(named.mapInArrow(_signatures, "doc_id long, n_shingles long, cls long"), "shingle-signatures")
-    token = Window.partitionBy("token")
-    posted = (named.select("text").mapInArrow(_postings(widespread_shingles(named, "text")), "token long, cls long")
-              .withColumn("__first", F.min("cls").over(token)).withColumn("__last", F.max("cls").over(token)))
-    shared = stage(posted.where("__first < __last").select("token", "cls").distinct(), "shingle-shared")
-    holders = stage(signed.join(shared.select("cls").distinct(), "cls").groupBy("cls")
-                    .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")), "shingle-holders")
-    involved = holders.select("cls")
-    lists = shared.join(holders.select("cls", "n"), "cls").withColumns({"asked": F.lit(False), "done": F.lit(False)})
-
-    labels = None
-    for turn in range(SINGLE_QUERY_ROUNDS + 1):
-        known = labels if labels is not None else involved.select("cls", F.col("cls").alias("comp"))
-        asked = stage(_next_queries(lists, known, turn == SINGLE_QUERY_ROUNDS), "shingle-queries")
-        if not asked.where("ask").head(1):
-            break
-        labels = merge_labels(known, _links(asked, holders, named))
-        lists = asked.select("token", "cls", "n", "done", (F.col("asked") | F.col("ask")).alias("asked"))
-
-    smallest = signed.where("cls is not null").groupBy("cls").agg(F.min("doc_id").alias("least"))
-    if labels is not None:
-        smallest = smallest.join(labels, "cls", "left").withColumn("comp", F.coalesce("comp", "cls"))
-        of_comp = smallest.groupBy("comp").agg(F.min("least").alias("component_id"))
-        smallest = smallest.join(of_comp, "comp").select("cls", "component_id")
-    else:
-        smallest = smallest.withColumnRenamed("least", "component_id")
-    return (signed.select("doc_id", "n_shingles", "cls").join(smallest, "cls", "left")
+    signed = stage(signatures(named, "text"), "shingle-signatures")
+    classes = stage(signed.where("cls is not null").groupBy("cls")
+                    .agg(F.first("n_shingles").alias("n"), F.min("doc_id").alias("least")), "shingle-sizes")
+    labels = linked_classes(named, "text", classes.select("cls", "n"))
+    of_class = classes.join(labels, "cls", "left").withColumn("comp", F.coalesce("comp", "cls"))
+    of_comp = of_class.groupBy("comp").agg(F.min("least").alias("component_id"))
+    smallest = of_class.join(of_comp, "comp").select("cls", "component_id")
+    return (signed.join(smallest, "cls", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))

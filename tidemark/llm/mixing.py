@@ -86,8 +86,13 @@ def with_copies(df: DataFrame, rates: DataFrame, source: str, keys: list[str],
             .drop("__source", "__size", "__target", "__rate"))
 
 
-def emit_copies(df: DataFrame) -> DataFrame:
-    """Repeat every row ``copies`` times and drop that column; 0 drops the row."""
-    return (df.where(F.col("copies") > 0)
-            .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .drop("__copy", "copies"))
+def repeat_rows(df: DataFrame, rates: DataFrame, source: str, keys: list[str], seed: int = 7) -> DataFrame:
+    """The mix itself: each row as often as :func:`with_copies` counts it.
+
+    The columns stay as they are, whatever their names.
+    """
+    narrow = rates.select(F.col("source").alias("__source"), F.col("rate").alias("__rate"))
+    times = copies(F.col("__rate"), keys, seed)
+    return (df.join(narrow, F.col(source).eqNullSafe(F.col("__source")), "left").withColumn("__times", times)
+            .where("__times > 0").withColumn("__time", F.explode(F.sequence(F.lit(1), F.col("__times"))))
+            .select(*[F.col(f"`{c}`") for c in df.columns]))
