@@ -39,6 +39,7 @@ THRESHOLD = (3, 4)
 MAX_WIDESPREAD = 1 << 17
 # Rounds with one query per list, before every query left is asked at once.
 SINGLE_QUERY_ROUNDS = 2
+MAX_FILTER_BITS = 1 << 27
 # Classes that a task remembers, to pass on one copy of each, before it starts afresh.
 REMEMBERED = 1 << 17
 # Tasks over which the classes that post one widespread shingle are spread.
@@ -220,7 +221,7 @@ def inverted_lists(texts: DataFrame) -> DataFrame:
     return lists
 
 
-def _least_shared(n: np.ndarray, m: int) -> np.ndarray:
+def _least_shared(n: np.ndarray, m: np.ndarray) -> np.ndarray:
     """How many posted shingles similar sets of sizes ``n`` and ``m`` share.
 
     All common shingles up to the point where the first of the two postings
@@ -295,27 +296,21 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tupl
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Candidates ``(query, part, cls)`` from each query's inverted lists.
 
-    Rows are ``query, part, n, comp, weight, members``, sorted by the first two.
+    Rows are ``query, part, size, weight, cls, n``, sorted by the first two: one
+    per list, whose classes and their sizes are the last two columns.
     """
-    num, den = THRESHOLD
     for batch, bounds in _whole_groups(batches, 2):
-        query, part, size, comp, weight = [batch.column(c).to_numpy() for c in range(5)]
-        members = batch.column(5)
-        ends = members.offsets.to_numpy()
-        cls, n, of = [members.values.field(f).to_numpy() for f in range(3)]
+        query, part, size, weight = [batch.column(c).to_numpy() for c in range(4)]
+        ends = batch.column(4).offsets.to_numpy()
+        cls = batch.column(4).values.to_numpy()
+        needed = _least_shared(batch.column(5).flatten().to_numpy().astype(np.int64),
+                               np.repeat(size, np.diff(ends)))
         hits, rows = [], []
         for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-            lists, needed, weights = [], [], []
-            for i in range(a, b):
-                here = slice(ends[i], ends[i + 1])
-                able = ((of[here] != comp[a]) & (np.minimum(n[here], size[a]) * den >= np.maximum(n[here], size[a]) * num))
-                if able.any():
-                    lists.append(cls[here][able])
-                    needed.append(_least_shared(n[here][able], size[a]))
-                    weights.append(weight[i])
-            if lists:
-                hits.append(t_occurrence(lists, np.array(weights), needed))
-                rows.append(np.full(len(hits[-1]), a))
+            cuts = ends[a + 1:b]
+            hits.append(t_occurrence(np.split(cls[ends[a]:ends[b]], cuts - ends[a]), weight[a:b],
+                                     np.split(needed[ends[a] - ends[0]:ends[b] - ends[0]], cuts - ends[a])))
+            rows.append(np.full(len(hits[-1]), a))
         if hits:
             row = np.concatenate(rows)
             yield pa.RecordBatch.from_arrays([pa.array(query[row]), pa.array(part[row]), pa.array(np.concatenate(hits))],
@@ -353,15 +348,31 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(query[rows]), pa.array(cls[rows])], names=["a", "b"])
 
 
-def _class_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A text of each class that the task meets."""
-    seen = _Seen()
-    for batch in batches:
-        for first, flat, sizes in shingle_sets(batch.column(0)):
-            cls = set_classes(flat, sizes)
-            fresh = pa.array(seen.new(cls))
-            yield pa.RecordBatch.from_arrays([cls.take(fresh), batch.column(0).slice(first, len(sizes)).take(fresh)],
-                                             names=["cls", "text"])
+def key_filter(keys: DataFrame, key: str) -> np.ndarray:
+    """A bit per possible value of a key modulo their number, set where keys exist.
+
+    Some 128 bits per key keep the filter sharp. Its size is bounded; past the
+    bound it only lets more keys through.
+    """
+    bits = min(max(1 << (128 * keys.count()).bit_length(), 1 << 16), MAX_FILTER_BITS)
+    place = F.pmod(F.col(key), F.lit(bits))
+    words = (keys.select(F.floor(place / 64).alias("word"), (place % 64).cast("int").alias("bit"))
+             .groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toPandas())
+    out = np.zeros(bits // 64, np.int64)
+    out[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    return out.view(np.uint8)
+
+
+def _wanted_texts(found: np.ndarray):
+    """Arrow function: ``(text_key, text)`` where the filter has the key, once per task."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = _Seen()
+        for batch in batches:
+            place = batch.column(0).to_numpy() % (8 * len(found))
+            batch = batch.take(pa.array(np.flatnonzero(found[place >> 3] >> (place & 7).astype(np.uint8) & 1)))
+            yield batch.take(pa.array(seen.new(batch.column(0))))
+
+    return run
 
 
 def _next_queries(lists: DataFrame, labels: DataFrame, all_left: bool) -> DataFrame:
@@ -391,34 +402,44 @@ def _next_queries(lists: DataFrame, labels: DataFrame, all_left: bool) -> DataFr
             .select("list", "weight", "cls", "n", "comp", "asked", "done", "ask"))
 
 
-def _links(asked: DataFrame, texts: DataFrame, parts: int) -> DataFrame:
+def _links(asked: DataFrame, texts: DataFrame, classes: DataFrame, parts: int) -> DataFrame:
     """Search the inverted lists of every asked class for similar classes of
-    other components."""
+    other components.
+
+    Texts are read again only for the classes that the search returns.
+    """
+    num, den = THRESHOLD
     index = (asked.withColumn("part", F.pmod(F.col("cls"), F.lit(parts))).groupBy("list", "part")
              .agg(F.first("weight").alias("weight"), F.sort_array(F.collect_list(F.struct("cls", "n", "comp"))).alias("members")))
-    queries = asked.where("ask").select("list", F.col("cls").alias("query"), "n", "comp")
-    found = stage(index.join(queries, "list").select("query", "part", "n", "comp", "weight", "members")
-                  .repartition("query", "part").sortWithinPartitions("query", "part")
+    queries = asked.where("ask").select("list", F.col("cls").alias("query"), F.col("n").alias("size"), "comp")
+    able = F.filter("members", lambda m: (m["comp"] != F.col("comp"))
+                    & (F.least(m["n"], "size") * den >= F.greatest(m["n"], "size") * num))
+    lists = (index.join(queries, "list").withColumn("members", able).where("size(members) > 0")
+             .select("query", "part", "size", "weight", F.col("members.cls").alias("cls"),
+                     F.col("members.n").cast("array<int>").alias("n")))
+    found = stage(lists.repartition("query", "part").sortWithinPartitions("query", "part")
                   .mapInArrow(_search, "query long, part long, cls long"), "shingle-candidates")
     wanted = (found.select("query", "part", F.lit(False).alias("lead"), "cls")
               .unionByName(found.select("query", "part", F.lit(True).alias("lead"), F.col("query").alias("cls")).distinct()))
-    return (wanted.join(texts, "cls").select("query", "part", "lead", "cls", "text").repartition("query", "part")
+    keys = stage(wanted.select("cls").distinct().join(classes, "cls").select("cls", "text_key"), "shingle-keys")
+    held = (texts.mapInArrow(_wanted_texts(key_filter(keys, "text_key")), "text_key long, text string")
+            .join(keys, "text_key").dropDuplicates(["cls"]))
+    return (wanted.join(held, "cls").select("query", "part", "lead", "cls", "text").repartition("query", "part")
             .sortWithinPartitions("query", "part", F.desc("lead")).mapInArrow(_compare, "a long, b long"))
 
 
-def linked_classes(docs: DataFrame, text: str, sizes: DataFrame) -> DataFrame:
+def linked_classes(docs: DataFrame, text: str, classes: DataFrame) -> DataFrame:
     """``(cls, comp)``: the component of each class that may have links.
 
-    ``sizes`` has ``(cls, n)``, each class of ``docs`` once. Classes that are
-    missing from the result have no links.
+    ``classes`` has ``(cls, n, text_key)``, each class of ``docs`` once, with its
+    size and the ``xxhash64`` of one of its texts. Classes that are missing from
+    the result have no links.
     """
-    texts = docs.select(F.col(f"`{text}`").alias("text"))
-    lists = inverted_lists(texts)
+    texts = docs.select(F.xxhash64(F.col(f"`{text}`")).alias("text_key"), F.col(f"`{text}`").alias("text"))
+    lists = inverted_lists(texts.select("text"))
     longest = lists.groupBy("list").count().agg(F.max("count")).first()[0] or 0
-    involved = stage(lists.select("cls").distinct().join(sizes, "cls"), "shingle-classes")
-    held = stage(texts.mapInArrow(_class_texts, "cls long, text string").join(involved.select("cls"), "cls", "left_semi")
-                 .dropDuplicates(["cls"]), "shingle-texts", bucket_by=("cls",))
-    turns = lists.join(involved, "cls").withColumns({"asked": F.lit(False), "done": F.lit(False)})
+    involved = stage(lists.select("cls").distinct().join(classes, "cls"), "shingle-classes")
+    turns = lists.join(involved.select("cls", "n"), "cls").withColumns({"asked": F.lit(False), "done": F.lit(False)})
     labels = involved.select("cls", F.col("cls").alias("comp"))
     before = None
     for turn in range(SINGLE_QUERY_ROUNDS + 1):
@@ -428,9 +449,9 @@ def linked_classes(docs: DataFrame, text: str, sizes: DataFrame) -> DataFrame:
         before = asked
         if not asked.where("ask").head(1):
             break
-        labels = merge_labels(labels, _links(asked, held, 1 + longest // PART_ROWS))
+        labels = merge_labels(labels, _links(asked, texts, involved, 1 + longest // PART_ROWS))
         turns = asked.select("list", "weight", "cls", "n", "done", (F.col("asked") | F.col("ask")).alias("asked"))
-    unstage(lists, held)
+    unstage(lists)
     return labels
 
 
@@ -444,10 +465,11 @@ def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     smallest id, or null if there is none.
     """
     named = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    signed = stage(signatures(named, "text"), "shingle-signatures")
+    signed = stage(signatures(named.withColumn("text_key", F.xxhash64("text")), "text"), "shingle-signatures")
     classes = stage(signed.where("cls is not null").groupBy("cls")
-                    .agg(F.first("n_shingles").alias("n"), F.min("doc_id").alias("least")), "shingle-sizes")
-    labels = linked_classes(named, "text", classes.select("cls", "n"))
+                    .agg(F.first("n_shingles").alias("n"), F.min("text_key").alias("text_key"),
+                         F.min("doc_id").alias("least")), "shingle-sizes")
+    labels = linked_classes(named, "text", classes.select("cls", "n", "text_key"))
     of_class = classes.join(labels, "cls", "left").withColumn("comp", F.coalesce("comp", "cls"))
     of_comp = of_class.groupBy("comp").agg(F.min("least").alias("component_id"))
     smallest = of_class.join(of_comp, "comp").select("cls", "component_id")
