@@ -92,12 +92,13 @@ def subsequence_vectors(words: list[bytes], columns: np.ndarray | None = None) -
     sizes = np.diff(np.r_[first, len(codes)])
     owner = np.repeat(np.arange(len(words)), sizes)
     columns = np.arange(LETTERS ** 3) if columns is None else columns
-    out = np.zeros((len(words), len(columns)), np.float32)
+    out = np.zeros((len(words), len(columns)))
     for code, weight, valid in _subsequences(codes, left):
         at = np.minimum(np.searchsorted(columns, code), len(columns) - 1)
         valid &= columns[at] == code
         np.add.at(out, (owner[valid], at[valid]), weight)
-    return out / _norms(sizes)[:, None]
+    out /= _norms(sizes)[:, None]
+    return out
 
 
 @dataclass
@@ -148,8 +149,8 @@ def _train_words(words: list[bytes], toxic: np.ndarray, clean: np.ndarray, landm
     values, axes = np.linalg.eigh(kernel.astype(np.float64))
     kept = values > 1e-6 * values.max()
     root = axes[:, kept] / np.sqrt(values[kept])
-    alike = np.concatenate([subsequence_vectors(words[i:i + 500], columns) @ marks.T
-                            for i in range(0, len(words), 500)])
+    alike = np.concatenate([subsequence_vectors(words[i:i + 100], columns) @ marks.T
+                            for i in range(0, len(words), 100)])
     mapped = np.c_[alike @ root, np.ones(len(words))]
     # Squared hinge loss, by Newton steps on the words inside the margin.
     label = np.r_[np.ones(len(words)), -np.ones(len(words))]
