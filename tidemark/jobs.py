@@ -4,7 +4,9 @@ its outputs.
     python -m tidemark.jobs log --tables /data/shop --out /data/warehouse
 
 Every output folder is written in overwrite mode, so re-running a job after a
-stop replaces partial output instead of repeating rows.
+stop replaces partial output instead of repeating rows. Streaming jobs (names
+ending in ``-stream``) add to their output instead: they read what is new since
+their last run. ``all`` runs the batch jobs.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from tidemark.plans import orders as order_plans
 from tidemark.session import build_session
 from tidemark.sinks.dims import ensure_dim_tables
 from tidemark.sinks.staging import stage
+from tidemark.streaming import logs as log_streams
 
 
 def write_topic(df: DataFrame, path: str) -> None:
@@ -38,11 +41,7 @@ def run_log_job(spark: SparkSession, tables: str, out: str) -> None:
     starts, pages = logs.split_logs(events)
     write_topic(logs.event_messages(starts), f"{out}/dwd_start_log")
     write_topic(logs.event_messages(pages), f"{out}/dwd_page_log")
-    displays = logs.explode_displays(pages).select(
-        F.to_json(F.struct("display_type", "item", "item_type",
-                           F.col("display_order").alias("order"), "pos_id",
-                           "page_id")).alias("value"))
-    write_topic(displays, f"{out}/dwd_display_log")
+    write_topic(logs.display_messages(logs.explode_displays(pages)), f"{out}/dwd_display_log")
 
 
 def run_visit_jobs(spark: SparkSession, tables: str, out: str) -> None:
@@ -87,20 +86,27 @@ def run_stats_jobs(spark: SparkSession, tables: str, out: str) -> None:
     totals.write.mode("overwrite").parquet(f"{out}/day_totals")
 
 
+def run_log_streams(spark: SparkSession, tables: str, out: str) -> None:
+    """The log topics and first visits as streams that go on where they ended."""
+    runs = log_streams.run_log_topics(spark, tables, f"{out}/streams")
+    log_streams.run_unique_visits(spark, runs["events"], f"{out}/streams")
+
+
+STREAM_JOBS = {"log-stream": run_log_streams}
 JOBS = {"log": run_log_job, "visits": run_visit_jobs, "db": run_db_job,
         "orders": run_order_jobs, "stats": run_stats_jobs}
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tidemark.jobs", description=__doc__)
-    parser.add_argument("job", choices=sorted(JOBS) + ["all"])
+    parser.add_argument("job", choices=[*sorted(JOBS), *STREAM_JOBS, "all"])
     parser.add_argument("--tables", required=True, help="folder of raw tables")
     parser.add_argument("--out", required=True, help="output folder")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session(args.master)
     for name in (sorted(JOBS) if args.job == "all" else [args.job]):
-        JOBS[name](spark, args.tables, args.out)
+        (JOBS | STREAM_JOBS)[name](spark, args.tables, args.out)
 
 
 if __name__ == "__main__":

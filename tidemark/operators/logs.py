@@ -132,6 +132,12 @@ def explode_displays(pages: DataFrame) -> DataFrame:
     )
 
 
+def display_messages(shown: DataFrame) -> DataFrame:
+    """Each displayed item as a JSON message with its page."""
+    return shown.select(F.to_json(F.struct("display_type", "item", "item_type", F.col("display_order").alias("order"),
+                                           "pos_id", "page_id")).alias("value"))
+
+
 def event_messages(events: DataFrame) -> DataFrame:
     """(seq, value): each event as JSON with its repaired ``is_new``.
 

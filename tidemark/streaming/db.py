@@ -14,19 +14,17 @@ from pyspark.sql import functions as F
 from tidemark.operators import cdc
 from tidemark.operators.dims import dim_upsert
 from tidemark.sinks.dims import DimStore
-from tidemark.sources.tables import DIM_COLUMNS, read_table, read_table_stream
+from tidemark.sources.tables import DIM_COLUMNS, read_table
+from tidemark.streaming.landing import land_table, landed_stream
 from tidemark.streaming.runner import run_to_end
 from tidemark.session import scratch_dir
 
-DUPLICATE_WINDOW = "10 minutes"
 
-
-def change_stream(spark: SparkSession, tables_dir: str,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Change records as a stream, once per seq."""
-    raw = read_table_stream(spark, tables_dir, "db_changes", max_files_per_trigger)
-    return (raw.withWatermark("arrived_at", DUPLICATE_WINDOW)
-            .dropDuplicatesWithinWatermark(["seq"]).drop("arrived_at"))
+def change_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None,
+                  base: str | None = None) -> DataFrame:
+    """Change records as a stream, once per seq, however late a copy or a file is."""
+    landed = land_table(spark, tables_dir, "db_changes", base, max_files_per_trigger)
+    return landed_stream(spark, landed, "db_changes", max_files_per_trigger).drop("arrived_at")
 
 
 def route_batch(spark: SparkSession, batch: DataFrame, tables_dir: str) -> DataFrame:

@@ -14,28 +14,27 @@ state needs. Rows that are decided by then are spread over all tasks.
 
 from __future__ import annotations
 
+import pickle
 import sys
-from itertools import pairwise
+from itertools import zip_longest
 
 import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import (BooleanType, DateType, LongType, StringType, StructField,
+from pyspark.sql.types import (BinaryType, BooleanType, DateType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
 from tidemark.functions.clock import SHOP_OFFSET, millis_to_date
+from tidemark.functions.logline import displays, parse_line
 from tidemark.operators import logs, visits
-from tidemark.sources.tables import read_table_stream
+from tidemark.session import scratch_dir
+from tidemark.streaming.landing import land_table, landed_rows, landed_stream
 from tidemark.streaming.runner import StreamRun, read_output, run_to_end
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# How long a copy of a message may trail the original in arrival time.
-DUPLICATE_WINDOW = "10 minutes"
 # Out-of-order allowance on event time, and a longer one for bounces, which
 # are only decided 10 seconds after their page.
 EVENT_DELAY = "2 seconds"
@@ -65,23 +64,22 @@ EVENT_SCHEMA = StructType([
 _EVENT_COLUMNS = [f.name for f in EVENT_SCHEMA.fields]
 
 
-def log_messages(spark: SparkSession, tables_dir: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """The app log as a stream, once per seq.
+def log_messages(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None,
+                 base: str | None = None) -> DataFrame:
+    """The app log as a stream, once per seq, however late a copy or a file is."""
+    landed = land_table(spark, tables_dir, "app_log", base, max_files_per_trigger)
+    return landed_stream(spark, landed, "app_log", max_files_per_trigger)
 
-    Copies of a row share its arrival time, so de-duplication keeps state
-    only for ``DUPLICATE_WINDOW`` of arrival time.
-    """
-    raw = read_table_stream(spark, tables_dir, "app_log", max_files_per_trigger)
-    return (raw.withWatermark("arrived_at", DUPLICATE_WINDOW)
-            .dropDuplicatesWithinWatermark(["seq"]))
 
+def read_log_topic(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+    """The raw log topic read as a stream: each message once, unparsed.
 
-def read_log_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw log topic read as a stream: each message once, unparsed."""
-    run = run_to_end(log_messages(spark, tables_dir).select(
-        "seq", F.col("line").alias("value")), "read_log_topic")
-    return read_output(spark, run)
+    With the ``base`` of an earlier run only new messages are read, and all are
+    returned.
+    """
+    base = base or scratch_dir(spark, "log-topic")
+    land_table(spark, tables_dir, "app_log", base)
+    return landed_rows(spark, base, "app_log").select("seq", F.col("line").alias("value"))
 
 
 def _drop_later_claims(batches):
@@ -142,15 +140,47 @@ def clean_event_stream(messages: DataFrame) -> DataFrame:
     return repaired.unionByName(others)
 
 
-def run_clean_events(spark: SparkSession, tables_dir: str, base: str | None = None) -> StreamRun:
-    """Run the cleaning stream to the end of its input, writing all events."""
-    return run_to_end(clean_event_stream(log_messages(spark, tables_dir)), "clean_events", base)
+def run_clean_events(spark: SparkSession, tables_dir: str, base: str | None = None,
+                     max_files_per_trigger: int | None = None) -> StreamRun:
+    """Run the cleaning stream to the end of its input, writing all events.
+
+    With the ``base`` of an earlier run it goes on where that one ended.
+    """
+    base = base or scratch_dir(spark, "clean-events")
+    messages = log_messages(spark, tables_dir, max_files_per_trigger, f"{base}/messages")
+    return run_to_end(clean_event_stream(messages), "clean_events", f"{base}/clean_events")
+
 
+def run_log_topics(spark: SparkSession, tables_dir: str, base: str,
+                   max_files_per_trigger: int | None = None) -> dict[str, StreamRun]:
+    """The whole log job as streams: cleaned events, the quarantine of dirty
+    lines, and the start, page and display topics, each in a folder of ``base``.
 
-def base_log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    Every stream has its checkpoint there, too, and Spark's file sink commits
+    each micro-batch once. A run after a stop, or after new files have come,
+    neither loses nor repeats a message.
+    """
+    events = run_clean_events(spark, tables_dir, base, max_files_per_trigger)
+    landed = StreamRun("messages", f"{base}/messages/out", f"{base}/messages/checkpoint")
+    dirty = (logs.parse_messages(landed_stream(spark, landed, "app_log")).filter(~F.col("valid"))
+             .select("seq", "line"))
+    cleaned = spark.readStream.schema(EVENT_SCHEMA).parquet(events.output)
+    starts, pages = logs.split_logs(cleaned)
+    shown = logs.explode_displays(pages.withColumn("displays", displays(parse_line(F.col("line")))))
+    topics = {"dwd_start_log": logs.event_messages(starts), "dwd_page_log": logs.event_messages(pages),
+              "dwd_display_log": logs.display_messages(shown)}
+    runs = {"events": events, "quarantine": run_to_end(dirty, "quarantine", f"{base}/quarantine")}
+    for topic, messages in topics.items():
+        runs[topic] = run_to_end(messages.select("value"), topic, f"{base}/{topic}", file_format="text")
+    return runs
+
+
+def base_log_stream(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """The log job run as a stream: each valid message as a start or page log
-    with ``is_new`` repaired in arrival order."""
-    events = read_output(spark, run_clean_events(spark, tables_dir), EVENT_SCHEMA)
+    with ``is_new`` repaired in arrival order. The topics and the quarantine are
+    written as well; give the same ``base`` again to go on after a stop."""
+    runs = run_log_topics(spark, tables_dir, base or scratch_dir(spark, "log-job"))
+    events = read_output(spark, runs["events"], EVENT_SCHEMA)
     kind = F.when(F.col("is_start"), F.lit("start")).otherwise(F.lit("page"))
     return events.select("seq", kind.alias("kind"), "mid", "ts", "is_new")
 
@@ -166,7 +196,8 @@ VISIT_SCHEMA = StructType([
     StructField("visit_date", DateType()), StructField("ts", LongType()),
     StructField("vc", StringType()), StructField("ch", StringType()),
     StructField("ar", StringType()), StructField("is_new", StringType()),
-    StructField("event_time", TimestampType()),
+    StructField("event_time", TimestampType()), StructField("line", StringType()),
+    StructField("claim_dropped", BooleanType()),
 ])
 
 
@@ -215,11 +246,22 @@ def unique_visit_stream_frame(pages: DataFrame, offset: str = SHOP_OFFSET) -> Da
         "append", GroupStateTimeout.EventTimeTimeout)
 
 
-def unique_visit_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_unique_visits(spark: SparkSession, events: StreamRun, base: str) -> StreamRun:
+    """First visits, also written as whole events to the topic ``dwm_unique_visit``
+    under ``base``. The same ``base`` resumes."""
+    run = run_to_end(unique_visit_stream_frame(page_stream(spark, events)), "unique_visits", f"{base}/unique_visits")
+    found = spark.readStream.schema(VISIT_SCHEMA).parquet(run.output)
+    run_to_end(logs.event_messages(found).select("value"), "dwm_unique_visit", f"{base}/dwm_unique_visit",
+               file_format="text")
+    return run
+
+
+def unique_visit_stream(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Daily first visits from the page log stream, in arrival order: per
-    device and day the first entry page to arrive is kept."""
-    events = run_clean_events(spark, tables_dir)
-    run = run_to_end(unique_visit_stream_frame(page_stream(spark, events)), "unique_visits")
+    device and day the first entry page to arrive is kept. Give the same
+    ``base`` again to go on after a stop."""
+    base = base or scratch_dir(spark, "visit-job")
+    run = run_unique_visits(spark, run_clean_events(spark, tables_dir, base), base)
     return read_output(spark, run, VISIT_SCHEMA).select("seq", "mid", "visit_date", "ts")
 
 
@@ -229,81 +271,58 @@ BOUNCE_SCHEMA = StructType([
     StructField("ch", StringType()), StructField("ar", StringType()),
     StructField("is_new", StringType()), StructField("event_time", TimestampType()),
 ])
-_PENDING = StructType([StructField(f.name, f.dataType) for f in BOUNCE_SCHEMA.fields])
-
-
-_SLICE_SCHEMA = StructType([
-    *BOUNCE_SCHEMA.fields, StructField("last_page_id", StringType()),
-    StructField("bounced", BooleanType()), StructField("is_last", BooleanType()),
-    StructField("newest", TimestampType()),
-])
-
-
-def _slice_bounces(within_ms: int):
-    def find(rows: pa.Table) -> pa.Table:
-        """Per device and slice: the bounces that a later page of the slice
-        decides, and the first and last page, which other slices need."""
-        ts, seq = rows["ts"].to_pylist(), rows["seq"].to_pylist()
-        entry = [not page for page in rows["last_page_id"].to_pylist()]
-        order = sorted(range(len(ts)), key=lambda i: (ts[i], seq[i]))
-        bounced = [i for i, after in pairwise(order)
-                   if entry[i] and (entry[after] or ts[after] - ts[i] >= within_ms)]
-        kept = bounced + order[:-1][:1] + order[-1:]
-        added = {"bounced": pa.array([n < len(bounced) for n in range(len(kept))]),
-                 "is_last": pa.array([n == len(kept) - 1 for n in range(len(kept))]),
-                 "newest": pa.repeat(pc.max(rows["event_time"]), len(kept))}
-        found = rows.take(kept)
-        return pa.table({c: added[c] if c in added else found[c] for c in _SLICE_SCHEMA.names})
-
-    return find
+_BOUNCE_COLUMNS = [f.name for f in BOUNCE_SCHEMA.fields]
 
 
 def _bounce_detector(within_ms: int):
-    cols = [f.name for f in BOUNCE_SCHEMA.fields]
-
     def detect(key, batches, state):
-        """Per device: hold the latest entry page until the next page or
-        the timeout decides it. Only a slice's last page can be undecided."""
-        if key[0] is None:
+        """Per device and slice: hold pages until the watermark has passed the
+        time in which an entry page can be followed, then decide that page by
+        the next one in event-time order, whichever arrived first."""
+        pages = pickle.loads(state.get[0]) if state.exists else []
+        if not state.hasTimedOut:
             for rows in batches:
-                yield rows[cols]
-            return
-        pending = state.get if state.exists else None
-        if state.hasTimedOut:
-            state.remove()
-            if pending is not None:
-                yield pd.DataFrame([pending], columns=cols)
-            return
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(["ts", "seq"],
-                                                                       kind="stable")
+                pages += zip(rows["ts"].tolist(), rows["seq"].tolist(), rows["event_ms"].tolist(),
+                             rows["entry"].tolist(), rows["follows"].tolist(),
+                             rows[_BOUNCE_COLUMNS].itertuples(index=False, name=None), strict=True)
+        pages.sort(key=lambda p: p[:2])
+        passed = state.getCurrentWatermarkMs() - within_ms
         out = []
-        for row in rows.itertuples(index=False):
-            entry = row.last_page_id is None or row.last_page_id == ""
-            if pending is not None:
-                if entry or row.ts - pending[2] >= within_ms:
-                    out.append(pending)
-                pending = None
-            if entry and row.is_last:
-                pending = tuple(getattr(row, c) for c in cols)
-        if pending is not None:
-            state.update(pending)
-            due = int(pd.Timestamp(pending[-1]).timestamp() * 1000) + within_ms
-            state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs() + 1))
+        for page, after in zip_longest(pages, pages[1:]):
+            ts, _, event_ms, entry, follows, row = page
+            if entry and not follows and event_ms <= passed and (
+                    after is None or after[3] or after[0] - ts >= within_ms):
+                out.append(row)
+        pages = [p for p in pages if p[2] > passed]
+        if pages:
+            state.update((pickle.dumps(pages),))
+            state.setTimeoutTimestamp(max(min(p[2] for p in pages) + within_ms, state.getCurrentWatermarkMs() + 1))
         elif state.exists:
             state.remove()
         if out:
-            yield pd.DataFrame(out, columns=cols)
+            yield pd.DataFrame(out, columns=_BOUNCE_COLUMNS)
 
     return detect
 
 
 def user_jump_stream_frame(pages: DataFrame, within_ms: int = visits.BOUNCE_WITHIN_MS,
                            delay: str = EVENT_DELAY) -> DataFrame:
-    sliced = logs.with_slice(pages.select(*BOUNCE_SCHEMA.names, "last_page_id"), BOUNCE_SLICE_MS)
-    ends = (sliced.groupBy("mid", "slice").applyInArrow(_slice_bounces(within_ms), _SLICE_SCHEMA)
-            .withWatermark("newest", delay))
-    return _by_device(ends, "bounced").applyInPandasWithState(
-        _bounce_detector(within_ms), BOUNCE_SCHEMA, _PENDING, "append",
+    """Bounces among ``pages``, whatever order they arrive in within ``delay``.
+
+    A device's pages are kept in slices of event time, so a busy device is spread
+    over tasks. The first pages of a slice also stand at the end of the one
+    before, where they can only follow an entry page.
+    """
+    sliced = logs.with_slice(pages.select(*_BOUNCE_COLUMNS, "last_page_id"), BOUNCE_SLICE_MS)
+    early = F.pmod(F.col("ts"), F.lit(BOUNCE_SLICE_MS)) < within_ms
+    own = F.struct(F.col("slice"), F.lit(False).alias("follows"))
+    before = F.struct((F.col("slice") - 1).alias("slice"), F.lit(True).alias("follows"))
+    placed = (sliced.withColumn("_at", F.explode(F.when(early, F.array(own, before)).otherwise(F.array(own))))
+              .select(*_BOUNCE_COLUMNS, F.col("_at.slice").alias("slice"), F.col("_at.follows").alias("follows"),
+                      logs.is_entry_page().alias("entry"), F.unix_millis("event_time").alias("event_ms"))
+              .withWatermark("event_time", delay))
+    return placed.groupBy("mid", "slice").applyInPandasWithState(
+        _bounce_detector(within_ms), BOUNCE_SCHEMA, StructType([StructField("pages", BinaryType())]), "append",
         GroupStateTimeout.EventTimeTimeout)
 
 

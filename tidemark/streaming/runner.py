@@ -22,8 +22,8 @@ class StreamRun:
 def start_stream(df: DataFrame, name: str, base: str | None = None,
                  output_mode: str = "append",
                  foreach_batch: Callable[[DataFrame, int], None] | None = None,
-                 available_now: bool = True):
-    """Start ``df`` writing Parquet (or calling ``foreach_batch``) with a
+                 available_now: bool = True, file_format: str = "parquet"):
+    """Start ``df`` writing files (or calling ``foreach_batch``) with a
     checkpoint under ``base``. Returns (query, run). Restarting with the same
     ``base`` resumes from the checkpoint."""
     spark = df.sparkSession
@@ -36,7 +36,7 @@ def start_stream(df: DataFrame, name: str, base: str | None = None,
     if foreach_batch is not None:
         writer = writer.foreachBatch(foreach_batch)
     else:
-        writer = writer.format("parquet").option("path", run.output)
+        writer = writer.format(file_format).option("path", run.output)
     return writer.start(), run
 
 
