@@ -24,6 +24,7 @@ from tidemark.plans import orders as order_plans
 from tidemark.session import build_session
 from tidemark.sinks.dims import ensure_dim_tables
 from tidemark.sinks.staging import stage
+from tidemark.streaming import db as db_streams
 from tidemark.streaming import logs as log_streams
 
 
@@ -92,7 +93,12 @@ def run_log_streams(spark: SparkSession, tables: str, out: str) -> None:
     log_streams.run_unique_visits(spark, runs["events"], f"{out}/streams")
 
 
-STREAM_JOBS = {"log-stream": run_log_streams}
+def run_db_stream(spark: SparkSession, tables: str, out: str) -> None:
+    """Fact topics and dimension stores as a stream that goes on where it ended."""
+    db_streams.run_routing(spark, tables, f"{out}/routing")
+
+
+STREAM_JOBS = {"log-stream": run_log_streams, "db-stream": run_db_stream}
 JOBS = {"log": run_log_job, "visits": run_visit_jobs, "db": run_db_job,
         "orders": run_order_jobs, "stats": run_stats_jobs}
 

@@ -133,6 +133,18 @@ def _given_dim(spark: SparkSession, tables_dir: str, table: str, columns: list[s
     return given.select("*", *[F.lit(None).cast("string").alias(c) for c in extra])
 
 
+def open_dim_stores(spark: SparkSession, tables_dir: str, root: str) -> dict[str, DimStore]:
+    """The stores under ``root`` that the current rules name, each starting with
+    the table as delivered and the columns that any rule sends to it."""
+    columns: dict[str, list[str]] = {}
+    live = cdc.current_rules(rules(spark, tables_dir)).filter(F.col("sink_type") == "hbase")
+    for rule in live.select("sink_table", "sink_columns").orderBy("rule_seq").collect():
+        known = columns.setdefault(rule.sink_table, ["id"])
+        known += [c for c in (rule.sink_columns or "").split(",") if c and c not in known]
+    return {table: DimStore(spark, f"{root}/{table}", _given_dim(spark, tables_dir, table, wanted))
+            for table, wanted in columns.items()}
+
+
 def update_dim_stores(spark: SparkSession, tables_dir: str, root: str) -> dict[str, DataFrame]:
     """Bring every dimension store named by the current rules up to date and
     return them by name.
@@ -142,20 +154,14 @@ def update_dim_stores(spark: SparkSession, tables_dir: str, root: str) -> dict[s
     nothing and a stopped one is taken up where it ended. The loop is over the
     rules' few tables.
     """
-    columns: dict[str, list[str]] = {}
-    live = cdc.current_rules(rules(spark, tables_dir)).filter(F.col("sink_type") == "hbase")
-    for rule in live.select("sink_table", "sink_columns").orderBy("rule_seq").collect():
-        known = columns.setdefault(rule.sink_table, ["id"])
-        known += [c for c in (rule.sink_columns or "").split(",") if c and c not in known]
     routed = stage(cdc.routed_rows(_routed(spark, tables_dir).filter(F.col("sink_type") == "hbase")), "dim-changes")
     last = routed.agg(F.max("seq")).first()[0]
     stores = {}
-    for table, wanted in columns.items():
-        store = DimStore(spark, f"{root}/{table}", _given_dim(spark, tables_dir, table, wanted))
-        done = max(store.published(), default=-1)
-        if not store.published() or (last is not None and last > done):
-            new = routed.filter((F.col("sink_table") == table) & (F.col("seq") > done))
-            store.publish(upsert(store.current(), new, tuple(store.initial.columns)), -1 if last is None else last)
+    for table, store in open_dim_stores(spark, tables_dir, root).items():
+        done = max(store.published(), default=-2)
+        if done == -2 or (last is not None and last > done):
+            store.update(routed.filter((F.col("sink_table") == table) & (F.col("seq") > done)),
+                         -1 if last is None else last)
         stores[table] = store.current()
     return stores
 
