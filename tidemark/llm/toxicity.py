@@ -153,16 +153,18 @@ def _train_words(words: list[bytes], toxic: np.ndarray, clean: np.ndarray, landm
                             for i in range(0, len(words), 100)])
     mapped = np.c_[alike @ root, np.ones(len(words))]
     # Squared hinge loss, by Newton steps on the words inside the margin.
-    label = np.r_[np.ones(len(words)), -np.ones(len(words))]
-    weight = np.r_[toxic, clean]
-    both = np.r_[mapped, mapped]
-    w = np.zeros(both.shape[1])
+    w = np.zeros(mapped.shape[1])
     ridge = np.eye(len(w)) * RIDGE
     ridge[-1, -1] = 1e-6
     for _ in range(30):
-        inside = (label * (both @ w) < 1) & (weight > 0)
-        x = both[inside] * weight[inside, None]
-        new = np.linalg.solve(x.T @ both[inside] + ridge, x.T @ label[inside])
+        bend, pull = ridge.copy(), np.zeros(len(w))
+        for first in range(0, len(words), 500):
+            x, part = mapped[first:first + 500], slice(first, first + 500)
+            for label, weight in ((1, toxic[part]), (-1, clean[part])):
+                inside = weight * (label * (x @ w) < 1)
+                bend += (x * inside[:, None]).T @ x
+                pull += label * (inside @ x)
+        new = np.linalg.solve(bend, pull)
         if np.abs(new - w).max() < 1e-6:
             break
         w = new
