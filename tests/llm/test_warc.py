@@ -71,3 +71,23 @@ def test_damage_costs_only_the_damaged_records():
         lost = whole[:at[2] + 30] + whole[at[5] - 20:]
         assert [i for i, _, _ in salvaged(lost)] == [0, 1, None, 5, 6, 7]
     assert salvaged(b"") == []
+
+
+def test_very_long_url_keeps_its_page(spark):
+    url = "https://example.org/" + "a" * (2 << 20)
+    pages = spark.createDataFrame([(1, url, "<p>one</p>"), (2, "https://example.org/2", "<p>two</p>")],
+                                  "page_id long, url string, html string")
+    path = scratch_dir(spark, "archives")
+    warc.write_pages(pages, path)
+    found = warc.read_archives(spark, path).collect()
+    assert sorted((r["payload"], len(r["target_uri"]), r["problem"]) for r in found) == [
+        (b"<p>one</p>", len(url), None), (b"<p>two</p>", 21, None)]
+
+
+def test_archive_packed_as_one_gzip_stream():
+    made = [gzip.decompress(r) if r[:2] == b"\x1f\x8b" else r for r in records(5)]
+    read = lambda data: list(warc.salvage(pa.BufferReader(data)))
+    assert [r.block for r in read(gzip.compress(b"".join(made)))] == [r.block for r in read(b"".join(made))]
+    made[2] = made[2].replace(b"WARC/1", b"WORC/1")  # corrupted on purpose
+    found = read(gzip.compress(b"".join(made)))
+    assert [bool(r.problem) for r in found] == [False] * 4 + [True]

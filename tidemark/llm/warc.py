@@ -151,10 +151,13 @@ def _parse(read, start: int, size: int) -> Record:
     """The record at ``start`` of a source with ``size`` bytes, checked."""
     head, span = b"", 4096
     while b"\r\n\r\n" not in head:
-        if len(head) == size - start or span > CHUNK:
+        # A header may be of any length, but all its lines name a field.
+        if len(head) == size - start or any(b":" not in line for line in head.split(b"\r\n")[1:-1]):
             raise DamagedRecord("the record's header has no end")
         head = read(start, min(span, size - start))
         span *= 4
+        if not head.startswith(b"WARC/"):
+            raise DamagedRecord("the record's header is damaged")
     head = head[:head.index(b"\r\n\r\n")]
     version, *lines = head.decode("utf-8", "replace").split("\r\n")
     if not re.fullmatch(r"WARC/\d\.\d", version) or not all(":" in line for line in lines):
@@ -183,10 +186,27 @@ def payload(record: Record) -> bytes:
     return record.block.partition(b"\r\n\r\n")[2]
 
 
+def _member_records(content: bytes) -> tuple[list[Record], str | None]:
+    """Valid records of an unpacked gzip member, and the first problem met."""
+    found, problem, at = [], None, 0
+    while at < len(content):
+        try:
+            found.append(_parse(lambda o, n: content[o:o + n], at, len(content)))
+            at = found[-1].end
+        except DamagedRecord as error:
+            problem = problem or str(error)
+            at = content.find(b"WARC/", at + 1)
+            if at < 0:
+                break
+    return found, problem
+
+
 def salvage(source: pa.NativeFile) -> Iterator[Record]:
     """All valid records of an archive in order, and the gaps between them.
 
-    Memory is bounded by the largest record. Positions are those in the file.
+    Memory is bounded by the largest record or gzip member. Positions are those in
+    the file. Records of one gzip member share its place; if some of it is damaged,
+    a gap with the same place follows its valid records.
     """
     file = _File(source)
     at, gap, problem = 0, None, None
@@ -195,13 +215,15 @@ def salvage(source: pa.NativeFile) -> Iterator[Record]:
         try:
             if packed:
                 content, end = _unpack(file, at)
-                record = _parse(lambda o, n, c=content: c[o:o + n], 0, len(content)) if content else None
-                if record and record.end != len(content):
-                    raise DamagedRecord("the gzip member holds more than its record")
-                record = record and record._replace(start=at, end=end)
+                records, inner = _member_records(content)
+                if inner and not records:
+                    raise DamagedRecord(inner)
+                records = [r._replace(start=at, end=end) for r in records]
+                if inner:
+                    records.append(Record(at, end, {}, b"", inner))
             else:
-                record = _parse(file.read, at, file.size)
-                end = record.end
+                records = [_parse(file.read, at, file.size)]
+                end = records[0].end
         except DamagedRecord as error:
             if gap is None:
                 gap, problem = at, str(error)
@@ -210,8 +232,7 @@ def salvage(source: pa.NativeFile) -> Iterator[Record]:
         if gap is not None:
             yield Record(gap, at, {}, b"", problem)
             gap = None
-        if record is not None:
-            yield record
+        yield from records
         at = end
     if gap is not None:
         yield Record(gap, file.size, {}, b"", problem)
