@@ -4,8 +4,9 @@ and windowed visitor statistics.
 
 Each job runs over a file stream of the app log table (or any folder or Kafka
 topic with the same columns) and keeps its state in its checkpoint, so a
-restart resumes without lost or repeated rows. Keyed state is held per device
-or per (device, day).
+restart resumes without lost or repeated rows. Devices are dealt by hash to a
+fixed number of groups, and each group keeps the state of its devices. So Python
+runs once per group and micro-batch, however many devices there are.
 
 Skew: one device can send a large share of a micro-batch. Before a device's
 rows meet in one task, each task reduces its own rows to those that the keyed
@@ -16,11 +17,12 @@ from __future__ import annotations
 
 import pickle
 import sys
+import zlib
 from itertools import zip_longest
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (BinaryType, BooleanType, DateType, LongType, StringType, StructField,
@@ -48,6 +50,8 @@ VISIT_STATE_TTL_MS = 24 * 3600 * 1000
 HELD_ROWS = 10_000
 # Groups over which rows are spread that only pass by the keyed state.
 PASSING_GROUPS = 256
+# Groups that hold the keyed state. Checkpoints depend on this number.
+STATE_GROUPS = 512
 # Event time of one device that is searched for bounces in one piece.
 BOUNCE_SLICE_MS = 600_000
 
@@ -62,6 +66,20 @@ EVENT_SCHEMA = StructType([
     StructField("arrived_at", TimestampType()), StructField("event_time", TimestampType()),
 ])
 _EVENT_COLUMNS = [f.name for f in EVENT_SCHEMA.fields]
+# What a group remembers, packed.
+GROUP_STATE = StructType([StructField("held", BinaryType())])
+
+
+def _state_group(*keys: str) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(STATE_GROUPS))
+
+
+def _packed(held) -> tuple[bytes]:
+    return (zlib.compress(pickle.dumps(held), 1),)
+
+
+def _held(state, default):
+    return pickle.loads(zlib.decompress(state.get[0])) if state.exists else default
 
 
 def log_messages(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None,
@@ -220,19 +238,25 @@ def _first_entries(batches):
 
 
 def _first_visit(key, batches, state):
-    """Per (device, day): emit the first-arriving entry page once. The state
-    expires once arrivals pass 24 hours after its last write."""
-    if state.hasTimedOut:
+    """Per (device, day) of a group: emit the first-arriving entry page once. A
+    device day is forgotten once arrivals pass 24 hours after its last write."""
+    last = _held(state, {})
+    if not state.hasTimedOut:
+        rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
+        first = []
+        for mid, day, arrived in zip(rows["mid"], rows["visit_date"], rows["arrived_ms"], strict=True):
+            known = last.get((mid, day))
+            first.append(known is None)
+            last[mid, day] = arrived if known is None else max(arrived, known)
+        if any(first):
+            yield rows.loc[first, [f.name for f in VISIT_SCHEMA.fields]]
+    expired = state.getCurrentWatermarkMs() - VISIT_STATE_TTL_MS
+    last = {day: arrived for day, arrived in last.items() if arrived >= expired}
+    if last:
+        state.update(_packed(last))
+        state.setTimeoutTimestamp(max(min(last.values()) + VISIT_STATE_TTL_MS, state.getCurrentWatermarkMs() + 1))
+    elif state.exists:
         state.remove()
-        return
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    if not len(rows):
-        return
-    if not state.exists:
-        yield rows.head(1)[[f.name for f in VISIT_SCHEMA.fields]]
-    last = max(int(rows["arrived_ms"].max()), state.get[0] if state.exists else 0)
-    state.update((last,))
-    state.setTimeoutTimestamp(max(last + VISIT_STATE_TTL_MS, state.getCurrentWatermarkMs() + 1))
 
 
 def unique_visit_stream_frame(pages: DataFrame, offset: str = SHOP_OFFSET) -> DataFrame:
@@ -241,9 +265,8 @@ def unique_visit_stream_frame(pages: DataFrame, offset: str = SHOP_OFFSET) -> Da
                .select(*_ENTRY_SCHEMA.names).mapInPandas(_first_entries, _ENTRY_SCHEMA)
                .withColumn("arrived_ms", F.unix_millis("arrived_at"))
                .withWatermark("arrived_at", VISIT_DELAY))
-    return entries.groupBy("mid", "visit_date").applyInPandasWithState(
-        _first_visit, VISIT_SCHEMA, StructType([StructField("last_arrival", LongType())]),
-        "append", GroupStateTimeout.EventTimeTimeout)
+    return entries.withColumn("_days", _state_group("mid", "visit_date")).groupBy("_days").applyInPandasWithState(
+        _first_visit, VISIT_SCHEMA, GROUP_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def run_unique_visits(spark: SparkSession, events: StreamRun, base: str) -> StreamRun:
