@@ -18,7 +18,6 @@ from __future__ import annotations
 import pickle
 import sys
 import zlib
-from itertools import zip_longest
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -53,7 +52,7 @@ PASSING_GROUPS = 256
 # Groups that hold the keyed state. Checkpoints depend on this number.
 STATE_GROUPS = 512
 # Event time of one device that is searched for bounces in one piece.
-BOUNCE_SLICE_MS = 600_000
+BOUNCE_SLICE_MS = 60_000
 
 EVENT_SCHEMA = StructType([
     StructField("seq", LongType()), StructField("line", StringType()),
@@ -299,31 +298,30 @@ _BOUNCE_COLUMNS = [f.name for f in BOUNCE_SCHEMA.fields]
 
 def _bounce_detector(within_ms: int):
     def detect(key, batches, state):
-        """Per device and slice: hold pages until the watermark has passed the
-        time in which an entry page can be followed, then decide that page by
-        the next one in event-time order, whichever arrived first."""
-        pages = pickle.loads(state.get[0]) if state.exists else []
+        """Per device and slice of a group: hold pages until the watermark has
+        passed the time in which an entry page can be followed, then decide that
+        page by the next one in event-time order, whichever arrived first."""
+        pages = [_held(state, None)] if state.exists else []
         if not state.hasTimedOut:
-            for rows in batches:
-                pages += zip(rows["ts"].tolist(), rows["seq"].tolist(), rows["event_ms"].tolist(),
-                             rows["entry"].tolist(), rows["follows"].tolist(),
-                             rows[_BOUNCE_COLUMNS].itertuples(index=False, name=None), strict=True)
-        pages.sort(key=lambda p: p[:2])
+            pages += batches
+        pages = pd.concat(pages, ignore_index=True)
         passed = state.getCurrentWatermarkMs() - within_ms
-        out = []
-        for page, after in zip_longest(pages, pages[1:]):
-            ts, _, event_ms, entry, follows, row = page
-            if entry and not follows and event_ms <= passed and (
-                    after is None or after[3] or after[0] - ts >= within_ms):
-                out.append(row)
-        pages = [p for p in pages if p[2] > passed]
-        if pages:
-            state.update((pickle.dumps(pages),))
-            state.setTimeoutTimestamp(max(min(p[2] for p in pages) + within_ms, state.getCurrentWatermarkMs() + 1))
+        due = pages["event_ms"] <= passed
+        if due.any():
+            pages = pages.sort_values(["mid", "slice", "ts", "seq"], kind="stable", ignore_index=True)
+            due = pages["event_ms"] <= passed
+            followed = ((pages["mid"] == pages["mid"].shift(-1)) & (pages["slice"] == pages["slice"].shift(-1))
+                        & ~pages["entry"].shift(-1, fill_value=True)
+                        & (pages["ts"].shift(-1, fill_value=0) - pages["ts"] < within_ms))
+            bounced = pages.loc[due & pages["entry"] & ~pages["follows"] & ~followed, _BOUNCE_COLUMNS]
+            pages = pages[~due]
+            if len(bounced):
+                yield bounced
+        if len(pages):
+            state.update(_packed(pages))
+            state.setTimeoutTimestamp(max(int(pages["event_ms"].min()) + within_ms, state.getCurrentWatermarkMs() + 1))
         elif state.exists:
             state.remove()
-        if out:
-            yield pd.DataFrame(out, columns=_BOUNCE_COLUMNS)
 
     return detect
 
@@ -336,17 +334,17 @@ def user_jump_stream_frame(pages: DataFrame, within_ms: int = visits.BOUNCE_WITH
     over tasks. The first pages of a slice also stand at the end of the one
     before, where they can only follow an entry page.
     """
-    sliced = logs.with_slice(pages.select(*_BOUNCE_COLUMNS, "last_page_id"), BOUNCE_SLICE_MS)
-    early = F.pmod(F.col("ts"), F.lit(BOUNCE_SLICE_MS)) < within_ms
+    slice_ms = max(BOUNCE_SLICE_MS, within_ms)
+    sliced = logs.with_slice(pages.select(*_BOUNCE_COLUMNS, "last_page_id"), slice_ms)
+    early = F.pmod(F.col("ts"), F.lit(slice_ms)) < within_ms
     own = F.struct(F.col("slice"), F.lit(False).alias("follows"))
     before = F.struct((F.col("slice") - 1).alias("slice"), F.lit(True).alias("follows"))
     placed = (sliced.withColumn("_at", F.explode(F.when(early, F.array(own, before)).otherwise(F.array(own))))
               .select(*_BOUNCE_COLUMNS, F.col("_at.slice").alias("slice"), F.col("_at.follows").alias("follows"),
                       logs.is_entry_page().alias("entry"), F.unix_millis("event_time").alias("event_ms"))
               .withWatermark("event_time", delay))
-    return placed.groupBy("mid", "slice").applyInPandasWithState(
-        _bounce_detector(within_ms), BOUNCE_SCHEMA, StructType([StructField("pages", BinaryType())]), "append",
-        GroupStateTimeout.EventTimeTimeout)
+    return placed.withColumn("_slices", _state_group("mid", "slice")).groupBy("_slices").applyInPandasWithState(
+        _bounce_detector(within_ms), BOUNCE_SCHEMA, GROUP_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def user_jump_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
