@@ -52,3 +52,24 @@ def test_busy_device_in_one_batch(spark, tmp_path, monkeypatch):
 
     jumps = run_to_end(log_streams.user_jump_stream_frame(log_streams.page_stream(spark, events)), "bounces")
     assert seqs(read_output(spark, jumps)) == seqs(visits.bounces(pages)) != []
+
+
+def test_many_devices_share_state_groups(spark, tmp_path):
+    # Made-up entry pages of 2,000 devices, 20 seconds apart for each device.
+    rows = []
+    for seq in range(4000):
+        ts = START_MS + seq // 2000 * 20_000
+        line = json.dumps({"common": {"mid": f"d{seq % 2000}", "is_new": "1"}, "page": {"page_id": "home"}, "ts": ts})
+        rows.append((seq, line, dt.datetime.fromtimestamp(ts / 1000 + 1, dt.UTC)))
+    spark.createDataFrame(rows, "seq long, line string, arrived_at timestamp").write.parquet(
+        str(tmp_path / "app_log.parquet"))
+    events = log_streams.run_clean_events(spark, str(tmp_path))
+    pages = log_streams.page_stream(spark, events)
+    first = run_to_end(log_streams.unique_visit_stream_frame(pages), "unique_visits")
+    jumps = run_to_end(log_streams.user_jump_stream_frame(pages), "bounces")
+    for run in (events, first, jumps):
+        assert 0 < max(p["stateOperators"][0]["numRowsTotal"] for p in run.progress) <= 512
+    seqs = lambda df: sorted(r["seq"] for r in df.select("seq").collect())
+    assert seqs(read_output(spark, events).where("is_new = '1'")) == list(range(2000))
+    assert seqs(read_output(spark, first)) == list(range(2000))
+    assert seqs(read_output(spark, jumps)) == list(range(2000))

@@ -115,33 +115,34 @@ def _drop_later_claims(batches):
 
 
 def _by_device(rows: DataFrame, decided: str):
-    """Group undecided rows by device, and spread the decided ones, whose
-    device is null in the key."""
+    """Group undecided rows by their device's state group, and spread the decided
+    ones, whose state group is null in the key."""
     part = F.pmod(F.xxhash64("seq"), F.lit(PASSING_GROUPS))
-    return (rows.withColumn("_device", F.when(~F.col(decided), F.col("mid")))
-            .withColumn("_part", F.when(F.col(decided), part)).groupBy("_device", "_part"))
+    return (rows.withColumn("_devices", F.when(~F.col(decided), _state_group("mid")))
+            .withColumn("_part", F.when(F.col(decided), part)).groupBy("_devices", "_part"))
 
 
 def _first_claims(key, batches, state):
-    """Per device: the first claim ever seen (smallest seq) keeps "1"."""
-    if key[0] is None:
+    """Per device of a group: the first claim ever seen (smallest seq) keeps "1"."""
+    if pd.isna(key[0]):
         for rows in batches:
             yield rows.assign(is_new="0")[_EVENT_COLUMNS]
         return
     rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    keep = [not state.exists] + [False] * (len(rows) - 1)
-    if not state.exists:
-        state.update((True,))
-    rows["claim_dropped"] = [not k for k in keep]
-    rows["is_new"] = ["1" if k else "0" for k in keep]
+    claimed = _held(state, set())
+    rows["claim_dropped"] = rows.duplicated("mid") | rows["mid"].isin(claimed)
+    rows["is_new"] = rows["claim_dropped"].map({True: "0", False: "1"})
+    new = set(rows["mid"]) - claimed
+    if new:
+        state.update(_packed(claimed | new))
     yield rows[_EVENT_COLUMNS]
 
 
 def clean_event_stream(messages: DataFrame) -> DataFrame:
     """Valid events with ``is_new`` repaired in arrival order.
 
-    Only claims of "1" pass through the keyed state; state per device is one
-    flag and never expires. ``event_time`` is ``ts``, but never later than the
+    Only claims of "1" pass through the keyed state, which remembers the devices
+    that have claimed and never expires. ``event_time`` is ``ts``, but never later than the
     message's arrival, so a device clock that runs ahead can't move a watermark.
     """
     parsed = logs.parse_logs(messages, ("arrived_at",)).withColumn(
@@ -152,8 +153,7 @@ def clean_event_stream(messages: DataFrame) -> DataFrame:
         "claim_dropped", F.lit(False))
     marked = claims.withColumn("claim_dropped", F.lit(False)).mapInPandas(_drop_later_claims, EVENT_SCHEMA)
     repaired = _by_device(marked, "claim_dropped").applyInPandasWithState(
-        _first_claims, EVENT_SCHEMA, StructType([StructField("claimed", BooleanType())]),
-        "append", GroupStateTimeout.NoTimeout)
+        _first_claims, EVENT_SCHEMA, GROUP_STATE, "append", GroupStateTimeout.NoTimeout)
     return repaired.unionByName(others)
 
 
