@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from tests.conftest import data_dir
+from tidemark.operators import cdc, dims
 from tidemark.plans import db
 
 
@@ -135,3 +136,17 @@ def test_dim_upsert_applies_images_in_seq_order(spark, table_set):
     assert got.keys() == store.keys()
     for key, row in store.items():
         assert got[key] == {c: (None if pd.isna(row[c]) else row[c]) for c in columns}
+
+
+def test_images_are_read_once(spark):
+    """An upsert's filters don't make a change's image be read a second time."""
+    value = json.dumps({"op": "u", "after": {"id": 7, "name": "made up"}})
+    changes = spark.createDataFrame([(1, "x.shop.user_info", value)], "seq bigint, topic string, value string")
+    rules = spark.createDataFrame(
+        [(1, "r", "user_info", "update", "hbase", "dim_user_info", "id,name", "id")],
+        "rule_seq bigint, op string, source_table string, operate_type string, sink_type string, sink_table string,"
+        "sink_columns string, sink_pk string")
+    images = cdc.routed_rows(cdc.route_changes(cdc.parse_changes(changes), rules)).filter("sink_type = 'hbase'")
+    store = dims.dim_upsert(spark.createDataFrame([("7", "old")], "id string, name string"), images, ("id", "name"))
+    assert [tuple(r) for r in store.collect()] == [("7", "made up")]
+    assert store._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
