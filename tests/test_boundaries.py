@@ -78,6 +78,14 @@ def _bounced(spark, pages):
     return sorted(r.seq for r in visits.bounces(page_logs).collect())
 
 
+def test_bounces_sort_pages_once(spark):
+    """Next pages are found across a slice's end without joining the log to itself."""
+    rows = [(1, "m1", T0 - 1, None), (2, "m1", T0 + 9_998, "home"), (3, "m2", T0 - 1, None), (4, "m2", T0 + 9_999, "home")]
+    found = visits.bounces(spark.createDataFrame(rows, "seq bigint, mid string, ts bigint, last_page_id string"))
+    assert [r.seq for r in found.collect()] == [3]
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 ENTRY = {"page_id": "home"}
 INNER = {"page_id": "good_list", "last_page_id": "home"}
 

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.clock import (SHOP_OFFSET, millis_to_date, millis_to_text,
                                       window_start)
-from tidemark.operators.logs import SLICE_MS, is_entry_page, with_slice
+from tidemark.operators.logs import is_entry_page, with_slice
 
 WINDOW_MS = 10_000
 BOUNCE_WITHIN_MS = 10_000
+# Width of the time slices in which a device's bounces are looked up.
+BOUNCE_SLICE_MS = 60_000
 
 # Event columns a first visit carries by default: what the statistics need.
 VISIT_COLUMNS = ("page_id", "vc", "ch", "ar", "is_new")
@@ -38,30 +40,21 @@ def bounces(pages: DataFrame, within_ms: int = BOUNCE_WITHIN_MS) -> DataFrame:
     """Entry pages with no follow-up: the device's next page log by (ts, seq)
     is missing, is itself an entry, or comes ``within_ms`` or more later.
 
-    The next page is looked up inside the page's (device, slice) group, and
-    for the last page of a group in the first page of the following slice.
-    Slices are at least ``within_ms`` wide, so a successor beyond the next
-    slice is always too late to matter.
+    The next page is looked up inside slices of the device's time. The first
+    ``within_ms`` of a slice also stand at the end of the slice before, so one
+    sort of the pages is enough and no task holds two sides of a join.
     """
-    slice_ms = max(SLICE_MS, within_ms)
-    if slice_ms != SLICE_MS and "slice" in pages.columns:
-        pages = pages.drop("slice")
-    sliced = with_slice(pages, slice_ms)
-    w = Window.partitionBy("mid", "slice").orderBy("ts", "seq")
-    marked = (sliced.withColumn("_entry", is_entry_page())
-              .withColumn("_next_ts", F.lead("ts").over(w))
-              .withColumn("_next_entry", F.lead("_entry").over(w))
-              .withColumn("_rank", F.row_number().over(w)))
-    next_slice_first = marked.filter(F.col("_rank") == 1).select(
-        "mid", (F.col("slice") - 1).alias("slice"),
-        F.col("ts").alias("_first_ts"), F.col("_entry").alias("_first_entry"))
-    entries = marked.filter(F.col("_entry")).join(next_slice_first, ["mid", "slice"], "left")
-    in_slice = F.col("_next_ts").isNotNull()
-    next_ts = F.when(in_slice, F.col("_next_ts")).otherwise(F.col("_first_ts"))
-    next_entry = F.when(in_slice, F.col("_next_entry")).otherwise(F.col("_first_entry"))
-    bounced = next_ts.isNull() | next_entry | ((next_ts - F.col("ts")) >= within_ms)
-    return (entries.filter(bounced)
-            .drop("_entry", "_next_ts", "_next_entry", "_rank", "_first_ts", "_first_entry"))
+    slice_ms = max(BOUNCE_SLICE_MS, within_ms)
+    own = F.floor(F.col("ts") / F.lit(slice_ms)).cast("bigint")
+    early = F.pmod(F.col("ts"), F.lit(slice_ms)) < within_ms
+    placed = with_slice(pages).withColumn("_entry", is_entry_page()).withColumn(
+        "_at", F.explode(F.when(early, F.array(own, own - 1)).otherwise(F.array(own))))
+    w = Window.partitionBy("mid", "_at").orderBy("ts", "seq")
+    marked = placed.withColumn("_next_ts", F.lead("ts").over(w)).withColumn("_next_entry", F.lead("_entry").over(w))
+    bounced = (F.col("_next_ts").isNull() | F.col("_next_entry")
+               | ((F.col("_next_ts") - F.col("ts")) >= within_ms))
+    return (marked.filter((F.col("_at") == own) & F.col("_entry") & bounced)
+            .drop("_entry", "_at", "_next_ts", "_next_entry"))
 
 
 MEASURES = ("uv_ct", "pv_ct", "sv_ct", "uj_ct", "dur_sum")
