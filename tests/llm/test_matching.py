@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 
 from tests.llm.rows import odd_texts, stored_documents, table, words
-from tidemark.llm import decontamination, jaccard, tables
+from tidemark.llm import decontamination, jaccard, tables, textblocks
 
 
 def shingles(text: str | None) -> frozenset:
@@ -170,3 +171,21 @@ def test_overlap_in_rounds(spark, monkeypatch):
     got = {r["doc_id"]: (r["n_words"], r["n_hit"], r["items"])
            for r in decontamination.overlap(table(spark, texts), benchmark).collect()}
     assert got == brute_overlap(enumerate(texts), enumerate(items))
+
+
+def test_shingling_many_texts_needs_little_memory():
+    """Every core of an executor holds these arrays at once."""
+    texts = pa.array([" ".join(f"w{i * j % 9973}" for j in range(500)) for i in range(2000)])
+    textblocks._powers.cache_clear()
+    tracemalloc.start()
+    try:
+        assert sum(len(sizes) for _, _, sizes in jaccard.shingle_sets(texts)) == 2000
+        assert tracemalloc.get_traced_memory()[1] < 64e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_lookup_in_sorted_keys():
+    keys = np.array([3, 5, 9], np.uint64)
+    assert jaccard._held_in(keys, np.array([1, 3, 9, 10], np.uint64)).tolist() == [False, True, True, False]
+    assert jaccard._held_in(keys[:0], keys).tolist() == [False] * 3

@@ -167,6 +167,13 @@ class _Seen:
         return np.array(fresh, np.int64)
 
 
+def _held_in(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Which values are among the sorted ``keys``."""
+    if not len(keys):
+        return np.zeros(len(values), bool)
+    return keys[np.minimum(np.searchsorted(keys, values), len(keys) - 1)] == values
+
+
 def _postings(widespread: np.ndarray):
     """Arrow function: ``(token, cls)`` for the first shingles of each set.
 
@@ -184,7 +191,7 @@ def _postings(widespread: np.ndarray):
                 ends = np.cumsum(sizes)
                 starts = ends - sizes
                 common = np.flatnonzero(maybe[flat >> np.uint64(41)])
-                common = common[np.isin(flat[common], widespread)]
+                common = common[_held_in(widespread, flat[common])]
                 flat[common] |= top
                 for i in np.unique(np.searchsorted(ends, common, "right")):
                     flat[starts[i]:ends[i]].sort()

@@ -16,8 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of one block, unless a single text is longer: the arrays made for a
-# block are a few dozen times its size.
-BLOCK_BYTES = 2 << 20
+# block are a few dozen times its size, and an executor has one worker per core.
+BLOCK_BYTES = 512 << 10
 
 ASCII_SPACE = np.zeros(256, bool)
 ASCII_SPACE[[9, 10, 11, 12, 13, 32]] = True
