@@ -32,8 +32,9 @@ def land_table(spark: SparkSession, tables_dir: str, name: str, base: str | None
         if path_exists(spark, f"{folder}/_SUCCESS"):
             return
         new = batch.dropDuplicates(["seq"])
-        first, last = batch.agg(F.min("arrived_at"), F.max("arrived_at")).first()
-        if batch_id and first is not None:
+        # The first micro-batch has nothing before it, so it is read only once.
+        first, last = batch.agg(F.min("arrived_at"), F.max("arrived_at")).first() if batch_id else (None, None)
+        if first is not None:
             before = landed_rows(spark, base, name).filter(
                 (F.col("batch") < batch_id) & F.col("arrived_at").between(first, last))
             new = new.join(before.select("seq"), "seq", "left_anti")

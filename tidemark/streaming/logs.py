@@ -28,7 +28,7 @@ from pyspark.sql.types import (BinaryType, BooleanType, DateType, LongType, Stri
                                StructType, TimestampType)
 
 from tidemark.functions.clock import SHOP_OFFSET, millis_to_date
-from tidemark.functions.logline import displays, parse_line
+from tidemark.functions.logline import displays, may_claim_new, parse_line
 from tidemark.operators import logs, visits
 from tidemark.session import scratch_dir
 from tidemark.streaming.landing import land_table, landed_rows, landed_stream
@@ -145,11 +145,14 @@ def clean_event_stream(messages: DataFrame) -> DataFrame:
     that have claimed and never expires. ``event_time`` is ``ts``, but never later than the
     message's arrival, so a device clock that runs ahead can't move a watermark.
     """
-    parsed = logs.parse_logs(messages, ("arrived_at",)).withColumn(
-        "event_time", F.least(F.timestamp_millis(F.col("ts")), F.col("arrived_at"))).select(
-        *[c for c in _EVENT_COLUMNS if c != "claim_dropped"])
-    claims = parsed.filter(F.col("is_new") == "1")
-    others = parsed.filter(~F.col("is_new").eqNullSafe("1")).withColumn(
+    def parsed(lines: DataFrame) -> DataFrame:
+        return logs.parse_logs(lines, ("arrived_at",)).withColumn(
+            "event_time", F.least(F.timestamp_millis(F.col("ts")), F.col("arrived_at"))).select(
+            *[c for c in _EVENT_COLUMNS if c != "claim_dropped"])
+
+    # Few lines claim, so nearly all are parsed only once, among the others.
+    claims = parsed(messages.filter(may_claim_new(F.col("line")))).filter(F.col("is_new") == "1")
+    others = parsed(messages).filter(~F.col("is_new").eqNullSafe("1")).withColumn(
         "claim_dropped", F.lit(False))
     marked = claims.withColumn("claim_dropped", F.lit(False)).mapInPandas(_drop_later_claims, EVENT_SCHEMA)
     repaired = _by_device(marked, "claim_dropped").applyInPandasWithState(
